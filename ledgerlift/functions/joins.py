@@ -1,0 +1,18 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest lookup, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows``.
+
+    The check reads at most ``max_rows + 1`` rows' worth of count work; when the
+    lookup is bigger the plain frame is returned and Spark shuffles instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
