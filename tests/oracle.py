@@ -61,7 +61,7 @@ def norm(v, parse_json: bool = False):
     if isinstance(v, dict):
         return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((str(k), norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v

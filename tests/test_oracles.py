@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlift.plans import conform as con
+from ledgerlift.plans import keys as key
+from ledgerlift.plans import raw
 from ledgerlift.plans import reconciliation as rec
 
 from .oracle import assert_same
@@ -17,6 +20,37 @@ CASES = [
     (rec.recon_account_fields, rec.ACCOUNT_FIELD_REPORT_SQL, ()),
     (rec.recon_row_counts, rec.ROW_COUNT_COMPARISON_SQL, ()),
     (rec.recon_discrepancies, rec.CUSTOMERS_MISSING_FROM_CORE_SQL, ()),
+    (raw.count_rows, raw.RAW_ROW_AND_KEY_COUNTS_SQL, ()),
+    (raw.timestamp_bounds, raw.EXTRACT_TIME_BOUNDS_SQL, ()),
+    (raw.extract_time_chunks, raw.ACCOUNT_TIME_CHUNKS_SQL, ()),
+    (raw.extract_source_table, raw.CUSTOMER_EXTRACT_CHUNKS_SQL, ()),
+    (raw.count_distinct_by_run, raw.DISTINCT_ALIASES_BY_RUN_SQL, ()),
+    (raw.scan_parquet_or_empty, raw.BALANCES_FOLDER_SQL, ()),
+    (raw.scan_spec, raw.CUSTOMER_SPEC_FIELDS_SQL, ()),
+    (raw.dedupe_rows, raw.DISTINCT_TRANSFERS_SQL, ()),
+    (raw.order_postings, raw.TRANSFER_POSITIONS_SQL, ()),
+    (raw.limit_rows, raw.CUSTOMER_PREVIEW_SQL, ()),
+    (con.stage_customer, con.STAGED_CUSTOMERS_SQL, ()),
+    (con.normalize_timestamps, con.ACCOUNT_TIMESTAMP_TEXT_SQL, ()),
+    (con.cast_decimals, con.CA_DECIMAL_PARAMETERS_SQL, ()),
+    (con.require_not_null, con.POSTABLE_BATCHES_SQL, ()),
+    (con.filter_spec, con.ACTIVE_ACCOUNTS_OPENED_2020_2024_SQL, ()),
+    (con.rename_columns, con.RENAMED_CORE_CUSTOMERS_SQL, ()),
+    (con.apply_mapping, con.LOANS_AS_ACCOUNTS_SQL, ()),
+    (con.recode_values, con.RECODED_STATUS_SQL, ()),
+    (con.canonical_strings, con.CORE_ACCOUNTS_AS_TEXT_SQL, ()),
+    (con.stamp_run, con.STAMPED_CUSTOMERS_SQL, ()),
+    (key.nest_records, key.BLOCKADES_AS_JSON_SQL, ("blockade",)),
+    (key.nest_sorted_dates, key.BLOCKADE_START_DATES_SQL, ("dates",)),
+    (key.nest_map, key.BLOCKED_AMOUNT_BY_DATE_SQL, ()),
+    (key.attach_children, key.PARAMETER_ROWS_WITH_BLOCKADES_SQL, ()),
+    (key.join_product_rows, key.CURRENT_ACCOUNT_PAIRS_SQL, ()),
+    (key.split_orphans_by_array, key.ACCOUNTS_WITH_KNOWN_STAKEHOLDER_SQL, ()),
+    (key.split_orphans_by_key, key.BATCHES_WITH_LOADED_ACCOUNT_SQL, ()),
+    (key.select_eligible, key.ACCOUNTS_WITH_LOADED_STAKEHOLDER_SQL, ()),
+    (key.except_keys, key.LOAN_KEYS_NOT_IN_CORE_SQL, ()),
+    (key.map_product_codes, key.ACCOUNT_PRODUCT_MAPPING_SQL, ()),
+    (key.join_chain, key.ACCOUNT_CORE_PRODUCT_CHAIN_SQL, ()),
 ]
 
 
