@@ -25,6 +25,13 @@ def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _drop_nulls(v):
+    if isinstance(v, str) and v[:1] in "[{":
+        try:
+            return _drop_nulls(json.loads(v))
+        except ValueError:
+            return v
+    if isinstance(v, float) and v == int(v):
+        return int(v)
     if isinstance(v, dict):
         return {k: _drop_nulls(x) for k, x in v.items() if x is not None}
     if isinstance(v, list):

@@ -9,7 +9,10 @@ from __future__ import annotations
 import pytest
 
 from ledgerlift.plans import conform as con
+from ledgerlift.plans import gates as gat
 from ledgerlift.plans import keys as key
+from ledgerlift.plans import migration as mig
+from ledgerlift.plans import quality as qual
 from ledgerlift.plans import raw
 from ledgerlift.plans import reconciliation as rec
 
@@ -51,6 +54,35 @@ CASES = [
     (key.except_keys, key.LOAN_KEYS_NOT_IN_CORE_SQL, ()),
     (key.map_product_codes, key.ACCOUNT_PRODUCT_MAPPING_SQL, ()),
     (key.join_chain, key.ACCOUNT_CORE_PRODUCT_CHAIN_SQL, ()),
+    (qual.dq_complete, qual.ACCOUNT_COMPLETENESS_SQL, ()),
+    (qual.dq_unique, qual.CUSTOMER_ID_UNIQUENESS_SQL, ()),
+    (qual.dq_length, qual.CUSTOMER_ID_LENGTH_SQL, ()),
+    (qual.dq_temporal, qual.LOAN_DATES_VS_AS_OF_SQL, ()),
+    (qual.dq_pattern, qual.LOAN_CURRENCY_LETTERS_SQL, ()),
+    (qual.dq_type, qual.LOAN_DATE_TEXT_VALIDITY_SQL, ()),
+    (qual.dq_evaluate, qual.CUSTOMER_RULE_LISTS_SQL, ()),
+    (qual.dq_gate, qual.CUSTOMERS_NOT_FAILED_SQL, ()),
+    (qual.dq_audit, qual.CUSTOMER_AUDIT_ROWS_SQL, ()),
+    (qual.dq_metrics, qual.LOAN_RULE_COUNTS_SQL, ()),
+    (qual.dq_dry_run_customer, qual.CUSTOMER_DRY_RUN_AUDIT_SQL, ()),
+    (qual.dq_dry_run_account, qual.ACCOUNT_DRY_RUN_AUDIT_SQL, ()),
+    (qual.dq_dry_run_posting, qual.POSTING_DRY_RUN_AUDIT_SQL, ()),
+    (qual.dq_dry_run_loan, qual.LOAN_DRY_RUN_AUDIT_SQL, ()),
+    (qual.promote_customer, qual.PROMOTED_CUSTOMERS_SQL, ()),
+    (qual.promote_loan, qual.PROMOTED_LOANS_SQL, ()),
+    (qual.missing_keys, qual.CUSTOMERS_NOT_MIGRATED_SQL, ()),
+    (mig.encode_parameters, mig.CA_PARAMETER_DOCUMENTS_SQL, ("parameter_values",)),
+    (mig.stage_account_ca, mig.STAGED_CURRENT_ACCOUNTS_SQL, ("parameter_values",)),
+    (mig.promote_account, mig.PROMOTED_CURRENT_ACCOUNTS_SQL, ("parameter_values",)),
+    (mig.stage_posting_ca, mig.STAGED_CURRENT_POSTINGS_SQL, ("batch_details",)),
+    (mig.balances_to_legs, mig.BALANCE_LEGS_SQL, ()),
+    (mig.posting_envelope, mig.POSTING_INSTRUCTIONS_SQL, ("posting_instruction", "batch_details")),
+    (mig.promote_posting, mig.PROMOTED_POSTINGS_SQL, ("posting_instruction", "batch_details")),
+    (gat.land_files_gate, gat.LANDED_FILE_GATES_SQL, ()),
+    (gat.gate_raw_staging, gat.RAW_STAGING_GATES_SQL, ()),
+    (gat.gate_staging_migration, gat.STAGING_MIGRATION_GATES_SQL, ()),
+    (gat.gate_loan_key_coverage, gat.LOAN_KEY_COVERAGE_SQL, ()),
+    (gat.recon_run_loaded, gat.RUN_LOADED_SQL, ()),
 ]
 
 
