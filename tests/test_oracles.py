@@ -15,6 +15,7 @@ from ledgerlift.plans import migration as mig
 from ledgerlift.plans import quality as qual
 from ledgerlift.plans import raw
 from ledgerlift.plans import reconciliation as rec
+from ledgerlift.plans import replies as rep
 
 from .oracle import assert_same
 
@@ -83,6 +84,29 @@ CASES = [
     (gat.gate_staging_migration, gat.STAGING_MIGRATION_GATES_SQL, ()),
     (gat.gate_loan_key_coverage, gat.LOAN_KEY_COVERAGE_SQL, ()),
     (gat.recon_run_loaded, gat.RUN_LOADED_SQL, ()),
+    (rep.classify_events, rep.CLASSIFIED_EVENTS_SQL, ()),
+    (rep.filter_migration_events, rep.MIGRATION_EVENTS_SQL, ()),
+    (rep.filter_terminal_events, rep.TERMINAL_EVENTS_SQL, ()),
+    (rep.accounts_opened, rep.ACCOUNTS_OPENED_SQL, ("details",)),
+    (rep.postings_accepted, rep.POSTINGS_ACCEPTED_SQL, ()),
+    (rep.account_balances, rep.ACCOUNT_BALANCE_ROWS_SQL, ()),
+    (rep.reply_rejects, rep.REPLY_REJECTS_SQL, ()),
+    (rep.idle_markers, rep.IDLE_ENTITY_RUNS_SQL, ()),
+    (rep.select_retry, rep.CUSTOMERS_WITHOUT_REPLY_SQL, ()),
+    (rep.select_pending, rep.PENDING_TRANSFERS_SQL, ()),
+    (rep.recon_posting_fields, rep.POSTING_CURRENCY_REPORT_SQL, ()),
+    (rep.load_status, rep.LOAD_STATUS_SQL, ()),
+]
+
+# Queries stamped with processing time: compared on every other column.
+TIMED = ["reconciliation_timestamp"]
+TIMED_CASES = [
+    (rep.customers_loaded, rep.CUSTOMERS_LOADED_SQL, (), TIMED),
+    (rep.resources_failed, rep.RESOURCES_FAILED_SQL, (), TIMED),
+    (rep.batches_rejected, rep.BATCHES_REJECTED_SQL, (), TIMED),
+    (rep.resources_dead_lettered, rep.RESOURCES_DEAD_LETTERED_SQL, (), TIMED + ["migration_timestamp"]),
+    (rep.postings_rejected, rep.POSTINGS_REJECTED_SQL, (), TIMED + ["migration_timestamp"]),
+    (rep.postings_dead_lettered, rep.POSTINGS_DEAD_LETTERED_SQL, (), TIMED + ["migration_timestamp"]),
 ]
 
 
@@ -91,3 +115,10 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql, json_cols):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql, json_columns=json_cols)
+
+
+@pytest.mark.parametrize("job,sql,json_cols,ignore", TIMED_CASES, ids=[c[0].__name__ for c in TIMED_CASES])
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder", "mid_folder"])
+def test_matches_sql_apart_from_processing_time(spark, request, which, job, sql, json_cols, ignore):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), folder, sql, json_columns=json_cols, ignore=ignore)
