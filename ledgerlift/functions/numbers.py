@@ -23,7 +23,7 @@ def to_decimal(col: Column, dtype: T.DecimalType = PARAMETER_DECIMAL) -> Column:
 def parse_amount(col: Column, dtype: T.DecimalType = TRANSFER_DECIMAL) -> Column:
     """Parse plain decimal text (blanks trimmed); NULL when it is not one."""
     text = F.trim(col)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(T.DecimalType(38, 10)).try_cast(dtype))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
 
 
 def parse_integer(col: Column) -> Column:

@@ -43,6 +43,8 @@ def norm(v, parse_json: bool = False):
     """Canonical, hashable form of a value from either engine."""
     if v is None:
         return None
+    if parse_json and isinstance(v, dict):
+        return json.dumps(_drop_nulls(v), sort_keys=True, default=str)
     if parse_json and isinstance(v, str):
         try:
             parsed = json.loads(v)

@@ -11,6 +11,7 @@ import pytest
 from ledgerlift.plans import conform as con
 from ledgerlift.plans import gates as gat
 from ledgerlift.plans import keys as key
+from ledgerlift.plans import loading as load
 from ledgerlift.plans import migration as mig
 from ledgerlift.plans import quality as qual
 from ledgerlift.plans import raw
@@ -96,6 +97,12 @@ CASES = [
     (rep.select_pending, rep.PENDING_TRANSFERS_SQL, ()),
     (rep.recon_posting_fields, rep.POSTING_CURRENCY_REPORT_SQL, ()),
     (rep.load_status, rep.LOAD_STATUS_SQL, ()),
+    (load.customer_resources, load.CUSTOMER_RESOURCES_SQL, ()),
+    (load.account_resources, load.ACCOUNT_RESOURCES_SQL, ("parameters",)),
+    (load.batch_resources, load.CUSTOMER_BATCH_SLOTS_SQL, ()),
+    (load.hard_settlements, load.HARD_SETTLEMENTS_SQL, ()),
+    (load.custom_instructions, load.CUSTOM_INSTRUCTION_LEGS_SQL, ()),
+    (load.posting_requests, load.TRANSFER_ROUTES_SQL, ()),
 ]
 
 # Queries stamped with processing time: compared on every other column.
@@ -107,6 +114,7 @@ TIMED_CASES = [
     (rep.resources_dead_lettered, rep.RESOURCES_DEAD_LETTERED_SQL, (), TIMED + ["migration_timestamp"]),
     (rep.postings_rejected, rep.POSTINGS_REJECTED_SQL, (), TIMED + ["migration_timestamp"]),
     (rep.postings_dead_lettered, rep.POSTINGS_DEAD_LETTERED_SQL, (), TIMED + ["migration_timestamp"]),
+    (load.customer_load_messages, load.CUSTOMER_MESSAGE_BATCHES_SQL, (), ["value"]),
 ]
 
 
