@@ -1 +1 @@
-"""ledgerlift.streaming"""
+"""Structured Streaming jobs."""

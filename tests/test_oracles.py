@@ -17,6 +17,7 @@ from ledgerlift.plans import quality as qual
 from ledgerlift.plans import raw
 from ledgerlift.plans import reconciliation as rec
 from ledgerlift.plans import replies as rep
+from ledgerlift.plans import storage as sto
 
 from .oracle import assert_same
 
@@ -103,6 +104,11 @@ CASES = [
     (load.hard_settlements, load.HARD_SETTLEMENTS_SQL, ()),
     (load.custom_instructions, load.CUSTOM_INSTRUCTION_LEGS_SQL, ()),
     (load.posting_requests, load.TRANSFER_ROUTES_SQL, ()),
+    (sto.history_snapshot, sto.CORE_ACCOUNT_HISTORY_SQL, ()),
+    (sto.write_upsert, sto.UPSERTED_ACCOUNTS_SQL, ()),
+    (sto.write_evolving, sto.EVOLVED_CUSTOMERS_SQL, ()),
+    (sto.land_partitioned, sto.LANDED_ACCOUNTS_SQL, ()),
+    (sto.quarantine_rows, sto.QUARANTINE_DISPOSITIONS_SQL, ()),
 ]
 
 # Queries stamped with processing time: compared on every other column.
