@@ -243,3 +243,40 @@ SELECT client_id, client_batch_id, target_account_id, batch_details, {_INSTRUCTI
 FROM (SELECT DISTINCT * FROM ({STAGED_CURRENT_POSTINGS}))
 WHERE client_id IS NOT NULL AND target_account_id IS NOT NULL
 """
+
+
+def stage_product_accounts(
+    spark: SparkSession, accounts: DataFrame, params: DataFrame, children: dict[str, DataFrame], product: str,
+    layers: Layers | None = None,
+) -> DataFrame:
+    """Stage one product's accounts from its parameter and child tables.
+
+    ``product`` is CA, SA, OD or LOAN; children are keyed by the nested
+    parameter name of that product (for example ``withdrawal_tracker``).
+    """
+    spec = ACC.PRODUCTS[product]
+    layers = layers or Layers.fresh(spark, f"stage_account_{product.lower()}")
+    layers.replace(ACC.decimal_overflows(params, spec), "control", f"decimal_overflow_{product.lower()}")
+    return store_staged_accounts(layers, ACC.stage_accounts(accounts, params, children, spec), product)
+
+
+def stage_product_postings(
+    spark: SparkSession, batches: DataFrame, balances: DataFrame, product: str, run_id: str = RUN_ID,
+    layers: Layers | None = None,
+) -> DataFrame:
+    """Stage one product's opening balances as legs; rejects stored with a reason."""
+    layers = layers or Layers.fresh(spark, f"stage_posting_{product.lower()}")
+    staged = PST.stage_postings(batches, balances, PST.LEG_SPECS[product], run_id).withColumn(
+        "disposition", F.when(F.col("reject_reason").isNull(), F.lit("staged")).otherwise(F.lit("rejected"))
+    )
+    stored = layers.replace(staged, "staging", f"posting_{product.lower()}_outcome", partition_by=("disposition",))
+    return stored.filter(F.col("disposition") == "staged").select(*POSTING_COLUMNS)
+
+
+def union_products(staged: dict[str, DataFrame]) -> DataFrame:
+    """All products' staged accounts as the one staging table promotion reads."""
+    frames = [df.withColumn("product", F.lit(p)) for p, df in staged.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
