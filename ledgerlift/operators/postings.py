@@ -258,3 +258,34 @@ LOAN_LEGS = LegSpec(
     trackers=(Tracker("base_interest_rate", "BASE_INTEREST_RATE", "RATE", "PRODUCT_CONFIGURATION", True, True),),
 )
 LEG_SPECS = {"CA": CA_LEGS, "SA": SA_LEGS, "OD": OD_LEGS, "LOAN": LOAN_LEGS}
+
+
+def leg_totals(legs_col: Column) -> Column:
+    """Per asset of one instruction: absolute credit and debit totals of its legs.
+
+    Computed inside the row with higher-order functions, so checking
+    balance needs no explode and no shuffle.
+    """
+    zero = F.lit(0).cast(T.DecimalType(38, 4))
+
+    def total(asset: Column, credit: bool) -> Column:
+        picked = F.filter(legs_col, lambda l: (l["asset"] == asset) & (l["credit"] == F.lit(credit)))
+        return F.aggregate(picked, zero, lambda acc, l: (acc + F.abs(l["amount"])).cast(T.DecimalType(38, 4)))
+
+    return F.transform(
+        F.array_distinct(F.transform(legs_col, lambda l: l["asset"])),
+        lambda a: F.struct(a.alias("asset"), total(a, True).alias("credit_total"), total(a, False).alias("debit_total")),
+    )
+
+
+def leg_balance(staged: DataFrame) -> DataFrame:
+    """One row per staged instruction and asset: totals and whether they balance."""
+    per_asset = staged.select("client_transaction_id", "target_account_id", F.explode(leg_totals(F.col("legs"))).alias("t"))
+    return per_asset.select(
+        "client_transaction_id",
+        "target_account_id",
+        F.col("t.asset").alias("asset"),
+        F.col("t.credit_total").alias("credit_total"),
+        F.col("t.debit_total").alias("debit_total"),
+        (F.col("t.credit_total") == F.col("t.debit_total")).alias("balanced"),
+    )

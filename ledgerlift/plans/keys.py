@@ -108,14 +108,14 @@ def join_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 BLOCKADES_AS_JSON_SQL = """
 SELECT parameter_values_id,
-  to_json(list(struct_pack(blockade_id, "start", "end", block_amount)
-       ORDER BY blockade_id NULLS FIRST, "start" NULLS FIRST, "end" NULLS FIRST, block_amount NULLS FIRST)) AS blockade,
+  CAST(to_json(list(struct_pack(blockade_id, "start", "end", block_amount)
+       ORDER BY blockade_id NULLS FIRST, "start" NULLS FIRST, "end" NULLS FIRST, block_amount NULLS FIRST)) AS VARCHAR) AS blockade,
   CAST(count(*) AS INT) AS n
 FROM blockade_ca GROUP BY parameter_values_id
 """
 
 BLOCKADE_START_DATES_SQL = """
-SELECT parameter_values_id, to_json(list(strftime("start", '%Y-%m-%d') ORDER BY "start")) AS dates
+SELECT parameter_values_id, CAST(to_json(list(strftime("start", '%Y-%m-%d') ORDER BY "start")) AS VARCHAR) AS dates
 FROM blockade_ca WHERE "start" IS NOT NULL GROUP BY parameter_values_id
 """
 

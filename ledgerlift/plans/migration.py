@@ -149,7 +149,7 @@ _CA_PARAMETER_DOC = """json_object(
     {extra})"""
 
 CA_PARAMETER_DOCUMENTS_SQL = f"""
-SELECT p.id, p.account_id, {_CA_PARAMETER_DOC.format(extra='')} AS parameter_values FROM parameter_values_ca p
+SELECT p.id, p.account_id, CAST({_CA_PARAMETER_DOC.format(extra='')} AS VARCHAR) AS parameter_values FROM parameter_values_ca p
 """
 
 _UTC = "strftime(timezone('UTC', a.{c}), '%Y-%m-%d %H:%M:%S')"
@@ -162,8 +162,8 @@ STAGED_CURRENT_ACCOUNTS = f"""
     FROM blockade_ca GROUP BY parameter_values_id),
   d AS (
     SELECT p.account_id,
-      {_CA_PARAMETER_DOC.format(extra=", 'blockade', json_object('string_value', coalesce(CAST(n.b AS VARCHAR), '[]'))")}
-        AS parameter_values
+      CAST({_CA_PARAMETER_DOC.format(extra=", 'blockade', json_object('string_value', coalesce(CAST(n.b AS VARCHAR), '[]'))")}
+        AS VARCHAR) AS parameter_values
     FROM parameter_values_ca p LEFT JOIN n ON p.id = n.parameter_values_id)
   SELECT a.id, a.smart_contract_version_id, a.legacy_product_code, a.stakeholder_ids, a.alias, a.status,
     a.permitted_denominations, {_UTC.format(c='source_create_timestamp')} AS source_create_timestamp,
@@ -209,8 +209,8 @@ STAGED_CURRENT_POSTINGS = f"""
   b AS ({_BALANCES})
   SELECT p.client_id, p.client_batch_id, p.client_transaction_id, p.target_account_id,
     {_ca_legs('p.target_account_id', 'p.denomination', "'branch_internal_account'")} AS legs,
-    json_object('global_migration_id', 'mig-0302-7f3a', 'account_id', p.target_account_id, 'context', 'migration')
-      AS batch_details
+    CAST(json_object('global_migration_id', 'mig-0302-7f3a', 'account_id', p.target_account_id, 'context', 'migration')
+      AS VARCHAR) AS batch_details
   FROM p JOIN b ON p.id = b.posting_instruction_batch_id"""
 
 STAGED_CURRENT_POSTINGS_SQL = STAGED_CURRENT_POSTINGS
@@ -234,12 +234,12 @@ _INSTRUCTION = """json_object(
     'override', json_object('restrictions', json_object('all', true, 'restriction_set_ids', json('[]'))))"""
 
 POSTING_INSTRUCTIONS_SQL = f"""
-SELECT client_transaction_id, target_account_id, {_INSTRUCTION} AS posting_instruction, batch_details
+SELECT client_transaction_id, target_account_id, CAST({_INSTRUCTION} AS VARCHAR) AS posting_instruction, batch_details
 FROM ({STAGED_CURRENT_POSTINGS})
 """
 
 PROMOTED_POSTINGS_SQL = f"""
-SELECT client_id, client_batch_id, target_account_id, batch_details, {_INSTRUCTION} AS posting_instruction
+SELECT client_id, client_batch_id, target_account_id, batch_details, CAST({_INSTRUCTION} AS VARCHAR) AS posting_instruction
 FROM (SELECT DISTINCT * FROM ({STAGED_CURRENT_POSTINGS}))
 WHERE client_id IS NOT NULL AND target_account_id IS NOT NULL
 """
@@ -280,3 +280,25 @@ def union_products(staged: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def posting_leg_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Double-entry check of staged current-account instructions, per asset."""
+    staged = staged_current_postings(spark, folder).filter(F.col("legs").isNotNull())
+    return PST.leg_balance(staged)
+
+
+LEG_BALANCE_SQL = f"""
+WITH s AS ({STAGED_CURRENT_POSTINGS}),
+e AS (SELECT client_transaction_id, target_account_id, legs, unnest(list_distinct(list_transform(legs, lambda l: l.asset))) AS asset
+      FROM s)
+SELECT client_transaction_id, target_account_id, asset,
+  CAST(coalesce(list_sum(list_transform(list_filter(legs, lambda l: l.asset = asset AND l.credit), lambda l: abs(l.amount))), 0)
+       AS DECIMAL(38,4)) AS credit_total,
+  CAST(coalesce(list_sum(list_transform(list_filter(legs, lambda l: l.asset = asset AND NOT l.credit), lambda l: abs(l.amount))), 0)
+       AS DECIMAL(38,4)) AS debit_total,
+  coalesce(list_sum(list_transform(list_filter(legs, lambda l: l.asset = asset AND l.credit), lambda l: abs(l.amount))), 0)
+    = coalesce(list_sum(list_transform(list_filter(legs, lambda l: l.asset = asset AND NOT l.credit), lambda l: abs(l.amount))), 0)
+    AS balanced
+FROM e
+"""

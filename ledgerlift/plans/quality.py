@@ -345,7 +345,7 @@ FROM e
 LOAN_RULE_COUNTS_SQL = f"""
 WITH e AS ({LOAN_FLAGS}),
 t AS (SELECT {", ".join(f"count(*) FILTER (WHERE {f}) AS p_{f}, count(*) FILTER (WHERE NOT {f}) AS f_{f}" for f, _ in LOAN_RULE_TEXTS)} FROM e)
-{" UNION ALL ".join(f"SELECT '{t}' AS rule, {i + 1} AS rule_order, p_{f} AS passed, f_{f} AS failed, 0 AS skipped FROM t"
+{" UNION ALL ".join(f"SELECT '{t}' AS rule, {i + 1} AS rule_order, p_{f} AS passed, f_{f} AS failed, CAST(0 AS BIGINT) AS skipped FROM t"
                     for i, (f, t) in enumerate(LOAN_RULE_TEXTS))}
 """
 

@@ -186,3 +186,37 @@ ORDER BY id NULLS LAST, external_customer_id NULLS LAST, first_name NULLS LAST,
          email_address NULLS LAST, status NULLS LAST, source_create_timestamp NULLS LAST, creation_timestamp NULLS LAST
 LIMIT 1000
 """
+
+# String columns, column counts and stamp presence of the profiled tables.
+_PROFILED = (
+    ("legacy_customer", ("id", "external_customer_id", "first_name", "last_name", "email_address", "status"), 8, True),
+    ("legacy_account", ("id", "smart_contract_version_id", "legacy_product_code", "alias", "status", "permitted_denominations"), 11, True),
+    (
+        "flat_posting",
+        (
+            "transaction_id", "client_id", "client_batch_id", "client_transaction_id", "transaction_type", "credit", "amount",
+            "denomination", "target_account_id", "internal_account_id", "credit_account_address", "debit_account_address",
+            "asset", "phase", "batch_details", "account_sequence_number", "value_timestamp", "booking_timestamp",
+            "source_insert_timestamp",
+        ),
+        19,
+        False,
+    ),
+    (
+        "flat_loan",
+        (
+            "account_id", "smart_contract_version_id", "alias", "status", "denomination", "parameter_values",
+            "fec_proposed_date", "first_unpaid_op_date", "block_date", "original_maturity_date",
+        ),
+        17,
+        False,
+    ),
+    ("reply_event", ("topic", "key", "value"), 6, False),
+)
+
+TABLE_PROFILES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({n} AS INT) AS column_count, "
+    f"CAST(coalesce(sum({' + '.join(f'coalesce(strlen({c}), 0)' for c in cols)}), 0) AS BIGINT) AS string_bytes, "
+    f"{str(stamp).lower()} AS has_creation_timestamp FROM {t}"
+    for t, cols, n, stamp in _PROFILED
+)

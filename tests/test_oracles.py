@@ -32,6 +32,7 @@ CASES = [
     (raw.extract_source_table, raw.CUSTOMER_EXTRACT_CHUNKS_SQL, ()),
     (raw.count_distinct_by_run, raw.DISTINCT_ALIASES_BY_RUN_SQL, ()),
     (raw.scan_parquet_or_empty, raw.BALANCES_FOLDER_SQL, ()),
+    (raw.profile_table, raw.TABLE_PROFILES_SQL, ()),
     (raw.scan_spec, raw.CUSTOMER_SPEC_FIELDS_SQL, ()),
     (raw.dedupe_rows, raw.DISTINCT_TRANSFERS_SQL, ()),
     (raw.order_postings, raw.TRANSFER_POSITIONS_SQL, ()),
@@ -81,6 +82,7 @@ CASES = [
     (mig.balances_to_legs, mig.BALANCE_LEGS_SQL, ()),
     (mig.posting_envelope, mig.POSTING_INSTRUCTIONS_SQL, ("posting_instruction", "batch_details")),
     (mig.promote_posting, mig.PROMOTED_POSTINGS_SQL, ("posting_instruction", "batch_details")),
+    (mig.posting_leg_balance, mig.LEG_BALANCE_SQL, ()),
     (gat.land_files_gate, gat.LANDED_FILE_GATES_SQL, ()),
     (gat.gate_raw_staging, gat.RAW_STAGING_GATES_SQL, ()),
     (gat.gate_staging_migration, gat.STAGING_MIGRATION_GATES_SQL, ()),
