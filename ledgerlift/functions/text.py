@@ -44,7 +44,3 @@ def canonical_text(col: Column, dtype: T.DataType) -> Column:
     Only NULL becomes ''; text that happens to contain 'NaN' is kept.
     """
     return F.coalesce(value_text(col, dtype), F.lit(""))
-
-
-def lower_or_null(col: Column) -> Column:
-    return F.lower(col)

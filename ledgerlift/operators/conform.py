@@ -100,7 +100,7 @@ def rename_columns(df: DataFrame, renames: Sequence[tuple[str, str]] | Mapping[s
 
 
 @dataclass(frozen=True)
-class Mapping_:
+class ColumnMapping:
     """One target column of an apply-mapping step."""
 
     source: str | None
@@ -108,7 +108,7 @@ class Mapping_:
     dtype: str
 
 
-def apply_mapping(df: DataFrame, mapping: Sequence[Mapping_]) -> DataFrame:
+def apply_mapping(df: DataFrame, mapping: Sequence[ColumnMapping]) -> DataFrame:
     """Select, rename and cast in one projection.
 
     A mapping whose source is absent produces a typed NULL.  Text cast to a

@@ -66,8 +66,9 @@ REPLY_BODY_SCHEMA = (
     f" account_sequence_number string, target_account_id string, source_insert_timestamp string,"
     f" posting_instruction_batch {_BATCH},"
     f" event_id string, migrated boolean, related_resource struct<type:string, id:string, sequence_number:string>,"
-    f" balances array<{_BALANCE}>"
+    f" balances array<{_BALANCE}>, _corrupt_record string"
 )
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 KEY_COLUMNS = ("topic", "partition", "offset")
 CLASSIFIED_COLUMNS = ("topic", "partition", "offset", "event_type", "event_status", "resource_type")
@@ -93,14 +94,19 @@ def is_json_object(value: Column) -> Column:
 
 
 def parse(replies: DataFrame) -> DataFrame:
-    """Add ``body`` (parsed value), ``event_type`` and ``parsable``."""
+    """Add ``body`` (parsed value), ``event_type`` and ``parsable``.
+
+    Each value is parsed once.  The parser flags anything that is not a JSON
+    object in ``_corrupt_record``; only those rare rows are checked again, so
+    an object with one ill-typed field still counts as parsable.
+    """
     mapping = F.create_map(*[x for kv in TOPIC_EVENT_TYPES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    return replies.withColumns(
-        {
-            "parsable": F.coalesce(is_json_object(F.col("value")), F.lit(False)),
-            "event_type": mapping[F.col("topic")],
-            "body": F.from_json(F.col("value"), REPLY_BODY_SCHEMA),
-        }
+    parsed = replies.withColumns(
+        {"event_type": mapping[F.col("topic")], "body": F.from_json(F.col("value"), REPLY_BODY_SCHEMA, PARSE_OPTIONS)}
+    )
+    clean = F.col("body").isNotNull() & F.col("body._corrupt_record").isNull()
+    return parsed.withColumn(
+        "parsable", F.when(clean, F.lit(True)).otherwise(F.coalesce(is_json_object(F.col("value")), F.lit(False)))
     )
 
 

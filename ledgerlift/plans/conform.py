@@ -14,17 +14,17 @@ CA_DECIMAL_COLUMNS = ("margin_interest_rate", "minimum_balance", "minimum_balanc
 
 # Loan columns mapped into the migration account layout.
 LOAN_MAPPING = (
-    C.Mapping_("account_id", "id", "string"),
-    C.Mapping_("smart_contract_version_id", "smart_contract_version_id", "string"),
-    C.Mapping_("stakeholder_ids", "stakeholder_ids", "array<string>"),
-    C.Mapping_("alias", "alias", "string"),
-    C.Mapping_("status", "status", "string"),
-    C.Mapping_("source_create_timestamp", "source_create_timestamp", "timestamp"),
-    C.Mapping_("source_open_timestamp", "source_open_timestamp", "timestamp"),
-    C.Mapping_("denomination", "permitted_denominations", "string"),
-    C.Mapping_("parameter_values", "parameter_values", "string"),
-    C.Mapping_("first_unpaid_op_date", "first_unpaid_op_date", "date"),
-    C.Mapping_(None, "global_migration_id", "string"),
+    C.ColumnMapping("account_id", "id", "string"),
+    C.ColumnMapping("smart_contract_version_id", "smart_contract_version_id", "string"),
+    C.ColumnMapping("stakeholder_ids", "stakeholder_ids", "array<string>"),
+    C.ColumnMapping("alias", "alias", "string"),
+    C.ColumnMapping("status", "status", "string"),
+    C.ColumnMapping("source_create_timestamp", "source_create_timestamp", "timestamp"),
+    C.ColumnMapping("source_open_timestamp", "source_open_timestamp", "timestamp"),
+    C.ColumnMapping("denomination", "permitted_denominations", "string"),
+    C.ColumnMapping("parameter_values", "parameter_values", "string"),
+    C.ColumnMapping("first_unpaid_op_date", "first_unpaid_op_date", "date"),
+    C.ColumnMapping(None, "global_migration_id", "string"),
 )
 
 # Renames of the core customer export, applied in this order.

@@ -10,6 +10,7 @@ from ledgerlift.operators.conform import dedupe_rows
 from ledgerlift.operators.keys import drop_known, keep_known, select_by_any_element
 from ledgerlift.plans.migration import PROMOTED_CURRENT_ACCOUNTS_SQL, promoted_accounts, staged_current_accounts
 from ledgerlift.plans.quality import PROMOTED_CUSTOMERS_SQL, promoted_customers
+from ledgerlift.plans.replies import parsed_outcome_events
 from ledgerlift.sinks.layers import Layers
 from ledgerlift.sources.tables import read_table
 
@@ -119,7 +120,7 @@ def posting_load_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_load_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and accounts with no reply at all in the run, one per message."""
-    events = E.outcome_events(read_table(spark, folder, "reply_event"))
+    events = parsed_outcome_events(spark, folder)
     customers = promoted_customers(read_table(spark, folder, "legacy_customer"), RUN_ID).select("id")
     customers = drop_known(customers, "id", E.customer_outcome_ids(events, RUN_ID), "id")
     accounts = promoted_accounts(staged_current_accounts(spark, folder), RUN_ID)

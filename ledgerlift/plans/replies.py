@@ -25,6 +25,15 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return E.outcome_events(read_table(spark, folder, "reply_event"))
 
 
+def parsed_outcome_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome events parsed once and checkpointed, for jobs that branch many ways.
+
+    Without this each branch (every outcome route) would scan and parse the
+    replies again; the checkpoint also pins the parse against executor loss.
+    """
+    return _events(spark, folder).checkpoint(eager=True)
+
+
 def classify_events(spark: SparkSession, folder: str) -> DataFrame:
     """Event type, status and resource type of every parsable reply."""
     return E.classify(E.parse(read_table(spark, folder, "reply_event"))).select(*E.CLASSIFIED_COLUMNS)
@@ -100,13 +109,13 @@ def reply_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def idle_markers(spark: SparkSession, folder: str) -> DataFrame:
     """(entity, run) pairs whose replies have stopped by the as-of time."""
     layers = Layers.fresh(spark, "idle_markers")
-    markers = E.idle_markers(E.outcome_arrivals(_events(spark, folder)), IDLE_AS_OF)
+    markers = E.idle_markers(E.outcome_arrivals(parsed_outcome_events(spark, folder)), IDLE_AS_OF)
     return layers.append(markers, "control", "retry_policy")
 
 
 def load_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the customer load of the run is done, done with rejects, or needs a resend."""
-    events = _events(spark, folder)
+    events = parsed_outcome_events(spark, folder)
     eligible = promoted_customers(read_table(spark, folder, "legacy_customer"), RUN_ID).select(F.lit("E").alias("k"), "id")
     loaded = E.customers_loaded(events).filter(F.col("global_reconciliator_id") == RUN_ID).select(F.lit("M").alias("k"), "id")
     answered = E.customer_outcome_ids(events, RUN_ID).select(F.lit("A").alias("k"), "id")
@@ -152,7 +161,7 @@ def select_pending(spark: SparkSession, folder: str) -> DataFrame:
 def select_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Migrated customers that got no reply of any kind in the run."""
     promoted = promoted_customers(read_table(spark, folder, "legacy_customer"), RUN_ID).select("id")
-    return drop_known(promoted, "id", E.customer_outcome_ids(_events(spark, folder), RUN_ID), "id")
+    return drop_known(promoted, "id", E.customer_outcome_ids(parsed_outcome_events(spark, folder), RUN_ID), "id")
 
 
 _REPLIES = """
