@@ -125,6 +125,8 @@ def extract_in_chunks(source: DataFrame, path: str, column: str = "creation_time
     spark = source.sparkSession
     bounds = time_bounds(source, column)
     source_count = source.count()
+    if source_count == 0:
+        raise CountMismatch("source is empty; nothing was written")
     obs = Observation("extract")
     tagged = source.withColumn("chunk", chunk_of(column, bounds, chunks)).observe(obs, F.count(F.lit(1)).alias("n"))
     write_parquet(tagged, path, "overwrite", partition_by=("chunk",))
