@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlift.operators import reconcile as R
 from ledgerlift.operators import replies as E
-from ledgerlift.operators.keys import drop_known, keep_known
+from ledgerlift.operators.keys import drop_known, keep_known, select_by_any_element
+from ledgerlift.operators.conform import dedupe_rows
+from ledgerlift.plans.migration import promoted_accounts, staged_current_accounts
 from ledgerlift.plans.quality import PROMOTED_CUSTOMERS_SQL, promoted_customers
 from ledgerlift.sinks.layers import Layers
 from ledgerlift.sources.tables import read_table
@@ -113,18 +115,20 @@ def idle_markers(spark: SparkSession, folder: str) -> DataFrame:
     return layers.append(markers, "control", "retry_policy")
 
 
-def load_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the customer load of the run is done, done with rejects, or needs a resend."""
-    events = parsed_outcome_events(spark, folder)
-    eligible = promoted_customers(read_table(spark, folder, "legacy_customer"), RUN_ID).select(F.lit("E").alias("k"), "id")
-    loaded = E.customers_loaded(events).filter(F.col("global_reconciliator_id") == RUN_ID).select(F.lit("M").alias("k"), "id")
-    answered = E.customer_outcome_ids(events, RUN_ID).select(F.lit("A").alias("k"), "id")
-    idle = (
-        E.idle_markers(E.outcome_arrivals(events), IDLE_AS_OF)
-        .filter((F.col("entity") == "customer") & (F.col("global_reconciliator_id") == RUN_ID))
-        .select(F.lit("I").alias("k"), F.lit(None).cast("string").alias("id"))
+def decide_load(entity: str, eligible: DataFrame, loaded: DataFrame, answered: DataFrame, idle: DataFrame) -> DataFrame:
+    """One decision row from eligible rows, loaded and answered keys, and idle markers.
+
+    No idle marker: 400, wait.  Every eligible row answered: 200, done ('ok'
+    when all loaded, else 'error').  Otherwise 404, resend.  The four inputs
+    hold an ``id`` column; they are tagged, unioned and counted in one pass.
+    """
+    tagged = (
+        eligible.select(F.lit("E").alias("k"), F.col("id").cast("string").alias("id"))
+        .unionByName(loaded.select(F.lit("M").alias("k"), F.col("id").cast("string").alias("id")))
+        .unionByName(answered.select(F.lit("A").alias("k"), F.col("id").cast("string").alias("id")))
+        .unionByName(idle.select(F.lit("I").alias("k"), F.lit(None).cast("string").alias("id")))
     )
-    counts = eligible.unionByName(loaded).unionByName(answered).unionByName(idle).agg(
+    counts = tagged.agg(
         F.count_if(F.col("k") == "E").alias("eligible"),
         F.count_distinct(F.when(F.col("k") == "M", F.col("id"))).alias("loaded"),
         F.count_distinct(F.when(F.col("k") == "A", F.col("id"))).alias("answered"),
@@ -134,13 +138,20 @@ def load_status(spark: SparkSession, folder: str) -> DataFrame:
     code = F.when(~idle_flag, 400).when(e <= a, 200).otherwise(404)
     status = F.when(~idle_flag, F.lit(None)).when((e <= a) & (e <= m), "ok").otherwise("error")
     step = F.when(~idle_flag, "wait").when(e <= a, "done").otherwise("resend")
-    out = counts.select(
-        F.lit("customer").alias("entity"), "eligible", "loaded", "answered",
+    return counts.select(
+        F.lit(entity).alias("entity"), "eligible", "loaded", "answered",
         code.cast("int").alias("code"), status.cast("string").alias("status"), step.alias("next_step"),
         (e - m).alias("records_error"),
     )
-    layers = Layers.fresh(spark, "load_status")
-    stored = layers.replace(out, "control", "load_status")
+
+
+def _idle_for(markers: DataFrame, entity: str) -> DataFrame:
+    return markers.filter((F.col("entity") == entity) & (F.col("global_reconciliator_id") == RUN_ID))
+
+
+def _log_decisions(spark: SparkSession, job: str, decisions: DataFrame) -> DataFrame:
+    layers = Layers.fresh(spark, job)
+    stored = layers.replace(decisions, "control", "load_status")
     log = stored.filter(F.col("code").isin(200, 404)).select(
         F.lit(RUN_ID).alias("global_migration_id"), F.lit("LOAD").alias("stage"), "entity", "status",
         F.col("eligible").alias("records_ok"), "records_error", F.current_timestamp().alias("execution_timestamp"),
@@ -149,6 +160,57 @@ def load_status(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def customer_decision(spark: SparkSession, folder: str, events: DataFrame, markers: DataFrame) -> DataFrame:
+    eligible = promoted_customers(read_table(spark, folder, "legacy_customer"), RUN_ID).select("id")
+    loaded = E.customers_loaded(events).filter(F.col("global_reconciliator_id") == RUN_ID).select("id")
+    answered = E.customer_outcome_ids(events, RUN_ID)
+    return decide_load("customer", eligible, loaded, answered, _idle_for(markers, "customer"))
+
+
+def load_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the customer load of the run is done, done with rejects, or needs a resend."""
+    events = parsed_outcome_events(spark, folder)
+    markers = E.idle_markers(E.outcome_arrivals(events), IDLE_AS_OF)
+    return _log_decisions(spark, "load_status", customer_decision(spark, folder, events, markers))
+
+
+def load_status_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Load decisions for customers, accounts and postings of the run.
+
+    Accounts are eligible when a stakeholder is a loaded customer; postings
+    when their target account is loaded.  Loaded accounts are counted by
+    their legacy id (the alias the core stores), loaded postings by batch.
+    """
+    events = parsed_outcome_events(spark, folder)
+    markers = E.idle_markers(E.outcome_arrivals(events), IDLE_AS_OF).checkpoint(eager=True)
+    customer = customer_decision(spark, folder, events, markers)
+
+    accounts = promoted_accounts(staged_current_accounts(spark, folder), RUN_ID)
+    eligible_accounts = select_by_any_element(
+        accounts, "stakeholder_ids", read_table(spark, folder, "core_customer"), "external_customer_id"
+    ).select("id")
+    loaded_accounts = E.accounts_opened(events).filter(F.col("global_reconciliator_id") == RUN_ID).select(F.col("alias").alias("id"))
+    account = decide_load(
+        "account", eligible_accounts, loaded_accounts, E.account_outcome_ids(events, RUN_ID), _idle_for(markers, "account")
+    )
+
+    transfers = dedupe_rows(read_table(spark, folder, "flat_posting"))
+    eligible_postings = keep_known(transfers, "target_account_id", read_table(spark, folder, "core_account"), "alias")
+    accepted = E.postings_accepted(events).filter(F.col("global_reconciliator_id") == RUN_ID)
+    answered = (
+        E.posting_reconciliation(accepted).select("id", "global_reconciliator_id")
+        .unionByName(E.postings_rejected(events).select("id", "global_reconciliator_id"))
+        .unionByName(E.postings_dead_lettered(events).select("id", "global_reconciliator_id"))
+        .filter(F.col("global_reconciliator_id") == RUN_ID)
+        .select("id")
+    )
+    posting = decide_load(
+        "posting", eligible_postings.select(F.col("client_transaction_id").alias("id")),
+        accepted.select(F.col("client_batch_id").alias("id")), answered, _idle_for(markers, "posting"),
+    )
+    return _log_decisions(spark, "load_status_all", customer.unionByName(account).unionByName(posting))
+
+
 def select_pending(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers on loaded accounts whose batch the core has not accepted in the run."""
     flat = read_table(spark, folder, "flat_posting").select("transaction_id", "client_batch_id", "target_account_id")

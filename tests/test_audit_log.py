@@ -27,3 +27,20 @@ def test_gate_statuses_follow_the_threshold(spark):
     assert [(r["status"], r["records_ok"], r["records_error"]) for r in rows] == [
         ("error", 10, 6), ("ok", 10, 5), ("error", 0, 0)
     ]
+
+
+def test_load_decisions_cover_every_entity_and_follow_the_rule(spark, mid_folder):
+    from ledgerlift.plans import replies
+
+    rows = {r["entity"]: r for r in replies.load_status_all(spark, mid_folder).collect()}
+    assert set(rows) == {"customer", "account", "posting"}
+    single = replies.load_status(spark, mid_folder).first()
+    assert rows["customer"].asDict() == single.asDict()
+    for r in rows.values():
+        if r["code"] == 400:
+            assert r["next_step"] == "wait" and r["status"] is None
+        elif r["eligible"] <= r["answered"]:
+            assert r["code"] == 200 and r["status"] == ("ok" if r["eligible"] <= r["loaded"] else "error")
+        else:
+            assert (r["code"], r["status"], r["next_step"]) == (404, "error", "resend")
+        assert r["records_error"] == r["eligible"] - r["loaded"]
