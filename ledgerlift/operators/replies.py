@@ -201,7 +201,9 @@ def customers_loaded(events: DataFrame) -> DataFrame:
         L["id"].alias("id"),
         _run_or_placeholder(L["customer_resource"]["additional_details"]["global_reconciliator_id"]).alias("global_reconciliator_id"),
         L["resource_batch_id"].alias("resource_batch_id"),
-        F.concat_ws(" ", L["resource_status"], L["status_message"]).alias("migration_status"),
+        F.concat(F.coalesce(L["resource_status"], F.lit("")), F.lit(" "), F.coalesce(L["status_message"], F.lit(""))).alias(
+            "migration_status"
+        ),
         _instant(F.col("body.timestamp")).alias("migration_timestamp"),
         F.current_timestamp().alias("reconciliation_timestamp"),
         L["customer_resource"]["status"].alias("_customer_status"),
@@ -221,7 +223,9 @@ def resources_failed(events: DataFrame) -> DataFrame:
         L["id"].alias("id"),
         _run_or_placeholder(resource_run_id(L)).alias("global_reconciliator_id"),
         L["resource_batch_id"].alias("resource_batch_id"),
-        F.concat_ws(": ", L["resource_status"], L["status_message"]).alias("migration_status"),
+        F.concat(F.coalesce(L["resource_status"], F.lit("")), F.lit(": "), F.coalesce(L["status_message"], F.lit(""))).alias(
+            "migration_status"
+        ),
         _instant(F.col("body.timestamp")).alias("migration_timestamp"),
         F.current_timestamp().alias("reconciliation_timestamp"),
         F.col("arrival_timestamp").alias("_arrival"),
@@ -238,7 +242,9 @@ def batches_rejected(events: DataFrame) -> DataFrame:
         F.col("r.id").alias("id"),
         _run_or_placeholder(resource_run_id(F.col("r"))).alias("global_reconciliator_id"),
         F.col("body.id").alias("resource_batch_id"),
-        F.concat(F.col("body.status"), F.lit(": at least one "), F.coalesce(F.col("body.validation_error"), F.lit(""))).alias("migration_status"),
+        F.concat(
+            F.coalesce(F.col("body.status"), F.lit("")), F.lit(": at least one "), F.coalesce(F.col("body.validation_error"), F.lit(""))
+        ).alias("migration_status"),
         _instant(F.col("body.last_updated_timestamp")).alias("migration_timestamp"),
         F.current_timestamp().alias("reconciliation_timestamp"),
         F.col("arrival_timestamp").alias("_arrival"),

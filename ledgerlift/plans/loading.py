@@ -23,8 +23,7 @@ RUN_DATE = "2026-03-02"
 def publish(layers: Layers, messages: DataFrame, name: str) -> DataFrame:
     """Publish messages to a folder (one table per message stream) and read them back.
 
-    For a broker, write the same frame with ``format("kafka")`` and the
-    topic, key and value columns.
+    For a broker, pass the same frame to ``ledgerlift.sinks.files.publish_kafka``.
     """
     return layers.replace(messages, "outbox", name)
 

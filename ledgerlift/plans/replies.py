@@ -300,8 +300,8 @@ SELECT json_extract_string(value, '{_L}.id') AS id,
   coalesce(json_extract_string(value, '{_L}.customer_resource.additional_details.global_reconciliator_id'),
            'global_reconciliator_id_VALUE_NOT_PRESENT') AS global_reconciliator_id,
   json_extract_string(value, '{_L}.resource_batch_id') AS resource_batch_id,
-  concat_ws(' ', json_extract_string(value, '{_L}.resource_status'), json_extract_string(value, '{_L}.status_message'))
-    AS migration_status,
+  coalesce(json_extract_string(value, '{_L}.resource_status'), '') || ' '
+    || coalesce(json_extract_string(value, '{_L}.status_message'), '') AS migration_status,
   {_MS.format(p='$.timestamp')} AS migration_timestamp,
   now() AS reconciliation_timestamp
 FROM ({OUTCOME_EVENTS})
@@ -312,8 +312,8 @@ RESOURCES_FAILED_SQL = f"""
 SELECT resource_type, json_extract_string(value, '{_L}.id') AS id,
   coalesce({_run_sql(_L)}, 'global_reconciliator_id_VALUE_NOT_PRESENT') AS global_reconciliator_id,
   json_extract_string(value, '{_L}.resource_batch_id') AS resource_batch_id,
-  concat_ws(': ', json_extract_string(value, '{_L}.resource_status'), json_extract_string(value, '{_L}.status_message'))
-    AS migration_status,
+  coalesce(json_extract_string(value, '{_L}.resource_status'), '') || ': '
+    || coalesce(json_extract_string(value, '{_L}.status_message'), '') AS migration_status,
   {_MS.format(p='$.timestamp')} AS migration_timestamp,
   now() AS reconciliation_timestamp
 FROM ({OUTCOME_EVENTS})
@@ -329,8 +329,8 @@ SELECT resource_type, json_extract_string(r, '$.id') AS id,
            json_extract_string(r, '$.account_resource.account.details.global_reconciliator_id'),
            'global_reconciliator_id_VALUE_NOT_PRESENT') AS global_reconciliator_id,
   json_extract_string(value, '$.id') AS resource_batch_id,
-  json_extract_string(value, '$.status') || ': at least one ' || coalesce(json_extract_string(value, '$.validation_error'), '')
-    AS migration_status,
+  coalesce(json_extract_string(value, '$.status'), '') || ': at least one '
+    || coalesce(json_extract_string(value, '$.validation_error'), '') AS migration_status,
   {_MS.format(p='$.last_updated_timestamp')} AS migration_timestamp,
   now() AS reconciliation_timestamp
 FROM x WHERE json_extract_string(r, '$.id') IS NOT NULL AND json_extract_string(r, '$.id') <> ''

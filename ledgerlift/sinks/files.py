@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
@@ -23,3 +23,18 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite", partition_
     """
     write_parquet(df, path, mode, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_kafka(messages: DataFrame, bootstrap_servers: str, key: str | None = None) -> None:
+    """Send messages (``topic``, optional key column, ``value``) to a Kafka cluster as UTF-8.
+
+    Keying postings by account keeps one account's requests in one partition,
+    in the order they are written.
+    """
+    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    (
+        messages.select(F.col("topic"), key_col.alias("key"), F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
