@@ -48,6 +48,23 @@ def account_field_report(legacy_account: DataFrame, core_account: DataFrame) ->
     )
 
 
+LOAN_REPORT_ID = "loan-0302"
+LOAN_COLUMNS = ("stakeholder_ids", "permitted_denominations")
+LOAN_SOURCE = R.CompareSpec(key="account_id", columns=LOAN_COLUMNS, renames=(("denomination", "permitted_denominations"),))
+LOAN_TARGET = R.CompareSpec(key="alias", columns=LOAN_COLUMNS)
+
+
+def loan_field_report(flat_loan: DataFrame, core_account: DataFrame) -> DataFrame:
+    """Score each loan contract against the core account holding it.
+
+    The loan currency is a scalar; it is compared as a one-element list.
+    """
+    as_list = F.when(F.col("permitted_denominations").isNotNull(), F.array(F.col("permitted_denominations")))
+    return R.recon_entity(
+        flat_loan, core_account, LOAN_SOURCE, LOAN_TARGET, LOAN_REPORT_ID, source_shape={"permitted_denominations": as_list}
+    )
+
+
 def _stored_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     return write_and_read(report, f"{run_folder(spark, name)}/report")
 
@@ -64,6 +81,12 @@ def recon_account_fields(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_report(spark, report, "recon_account_fields")
 
 
+def recon_loan_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan field report (stakeholders and currency), written to a parquet folder."""
+    report = loan_field_report(read_table(spark, folder, "flat_loan"), read_table(spark, folder, "core_account"))
+    return _stored_report(spark, report, "recon_loan_fields")
+
+
 PAIRS = (("customer", "legacy_customer", "core_customer"), ("account", "legacy_account", "core_account"))
 
 
@@ -162,3 +185,30 @@ CUSTOMERS_MISSING_FROM_CORE_SQL = """
 SELECT * FROM legacy_customer l
 WHERE l.id IS NULL OR NOT EXISTS (SELECT 1 FROM core_customer c WHERE c.external_customer_id = l.id)
 """
+
+LOAN_FIELD_REPORT_SQL = """
+WITH s0 AS (
+  SELECT DISTINCT account_id, stakeholder_ids,
+         CASE WHEN denomination IS NULL THEN NULL ELSE [denomination] END AS permitted_denominations
+  FROM flat_loan),
+s AS (SELECT account_id AS k,
+        coalesce('[' || array_to_string(stakeholder_ids, ', ') || ']', '') AS a,
+        coalesce('[' || array_to_string(permitted_denominations, ', ') || ']', '') AS b
+      FROM s0),
+t0 AS (SELECT DISTINCT alias, stakeholder_ids, permitted_denominations FROM core_account),
+t AS (SELECT alias AS k,
+        coalesce('[' || array_to_string(stakeholder_ids, ', ') || ']', '') AS a,
+        coalesce('[' || array_to_string(permitted_denominations, ', ') || ']', '') AS b
+      FROM t0)
+SELECT s.k AS key,
+  'stakeholder_ids:' || s.a || '|permitted_denominations:' || s.b AS OriginField,
+  'stakeholder_ids:' || t.a || '|permitted_denominations:' || t.b AS targetField,
+  round(100.0 * (CAST(s.a = t.a AS INT) + CAST(s.b = t.b AS INT)) / 2.0, 2) AS result,
+  (CASE WHEN s.a = t.a THEN 'stakeholder_ids:  '
+        ELSE 'stakeholder_ids: stakeholder_ids: Origen -> ' || s.a || ', Destino -> ' || t.a END)
+  || '|' || (CASE WHEN s.b = t.b THEN 'permitted_denominations:  '
+        ELSE 'permitted_denominations: permitted_denominations: Origen -> ' || s.b || ', Destino -> ' || t.b END)
+  AS detailError,
+  'loan-0302' AS r_report_id
+FROM s JOIN t ON s.k = t.k
+"""

@@ -24,6 +24,7 @@ from .oracle import assert_same
 CASES = [
     (rec.recon_customer_fields, rec.CUSTOMER_FIELD_REPORT_SQL, ()),
     (rec.recon_account_fields, rec.ACCOUNT_FIELD_REPORT_SQL, ()),
+    (rec.recon_loan_fields, rec.LOAN_FIELD_REPORT_SQL, ()),
     (rec.recon_row_counts, rec.ROW_COUNT_COMPARISON_SQL, ()),
     (rec.recon_discrepancies, rec.CUSTOMERS_MISSING_FROM_CORE_SQL, ()),
     (raw.count_rows, raw.RAW_ROW_AND_KEY_COUNTS_SQL, ()),
