@@ -15,6 +15,7 @@ from ledgerlift.plans.migration import (
 )
 from ledgerlift.plans.quality import PROMOTED_CUSTOMERS_SQL, PROMOTED_LOANS_SQL, promoted_customers, promoted_loans
 from ledgerlift.sinks.layers import Layers
+from ledgerlift.sources.landing import read_landed, register_landed
 from ledgerlift.sources.tables import read_table, table_path
 
 RUN_ID = "mig-0302-7f3a"
@@ -29,19 +30,21 @@ LANDED = (
 LOG_COLUMNS = ("global_migration_id", "stage", "entity", "status", "records_ok", "records_error", "execution_timestamp")
 
 
-def landed_gates(spark: SparkSession, folder: str, run_id: str = RUN_ID, threshold: float = THRESHOLD) -> DataFrame:
+def landed_gates(
+    spark: SparkSession, folder: str, run_id: str = RUN_ID, threshold: float = THRESHOLD, fmt: str = "parquet",
+    landed: tuple = LANDED, path_of=table_path,
+) -> DataFrame:
     """Register each landed folder as a raw table and gate raw ids on file records.
 
     File records are counted from the files themselves; an unreadable file
     fails the read (corrupt files are never ignored) instead of counting as
     empty.
     """
-    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "false")
     rows = []
-    for entity, table, key in LANDED:
-        files = spark.read.parquet(table_path(folder, table))
-        files.createOrReplaceTempView(f"raw_{entity}")
-        registered = spark.table(f"raw_{entity}")
+    for entity, table, key in landed:
+        path = path_of(folder, table)
+        files = read_landed(spark, path, fmt)
+        registered = register_landed(spark, path, f"raw_{entity}", fmt)
         counts = G.count_pair(files.select(F.lit(1).alias("_one")), "_one", registered, key)
         rows.append(G.gate_row(counts, run_id, "RAW", entity, threshold))
     return union_all(rows)

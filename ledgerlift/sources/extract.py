@@ -136,3 +136,22 @@ def extract_in_chunks(source: DataFrame, path: str, column: str = "creation_time
     if not (source_count == written == back_count and source_count > 0):
         raise CountMismatch(f"source={source_count} written={written} read_back={back_count}")
     return back.select(*source.columns, F.col("chunk").cast("int").alias("chunk"))
+
+
+def extract_jdbc(spark: SparkSession, url: str, table: str, properties: dict, path: str) -> DataFrame:
+    """Copy a JDBC table with no creation-time column to parquet in one read.
+
+    Returns the copy as read back; the job fails unless source, written and
+    read-back counts agree and are above zero.
+    """
+    source = spark.read.jdbc(url, table, properties=properties)
+    source_count = source.count()
+    if source_count == 0:
+        raise CountMismatch("source is empty; nothing was written")
+    obs = Observation("extract_jdbc")
+    write_parquet(source.observe(obs, F.count(F.lit(1)).alias("n")), path, "overwrite")
+    back = spark.read.parquet(path)
+    back_count = back.count()
+    if not (source_count == obs.get["n"] == back_count):
+        raise CountMismatch(f"source={source_count} written={obs.get['n']} read_back={back_count}")
+    return back

@@ -36,3 +36,24 @@ def test_extract_fails_on_empty_source(spark):
     empty = spark.createDataFrame([], "id string, creation_timestamp timestamp")
     with pytest.raises(extract.CountMismatch):
         extract.extract_in_chunks(empty, tempfile.mkdtemp(prefix="extract-") + "/raw")
+
+
+def test_landed_csv_files_gate_and_fail_on_malformed_records(spark):
+    from ledgerlift.plans.gates import landed_gates
+
+    land = tempfile.mkdtemp(prefix="landed-csv-")
+    rows = [("CUS1", "a"), (None, "b"), ("CUS3", "c"), ("CUS3", "c")]
+    spark.createDataFrame(rows, "id string, name string").coalesce(2).write.option("header", "true").csv(f"{land}/customer")
+    gate = landed_gates(
+        spark, land, fmt="csv", landed=(("customer", "customer", "id"),), path_of=lambda f, t: f"{f}/{t}"
+    ).first()
+    assert (gate["records_ok"], gate["records_error"], gate["status"]) == (4, 1, "ok")
+
+    bad = tempfile.mkdtemp(prefix="landed-bad-")
+    with open(f"{bad}/part-0.csv", "w") as fh:
+        # A made-up file whose second record has more fields than the header.
+        fh.write("id,amount\nCUS1,10\nCUS2,20,surplus,fields\n")
+    with pytest.raises(Exception):
+        from ledgerlift.sources.landing import read_landed
+
+        read_landed(spark, bad, "csv").collect()
