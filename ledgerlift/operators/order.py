@@ -64,7 +64,9 @@ def rank_within(
     spark = df.sparkSession
     rk = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many range partitions as the input has splits (at least the shuffle
+    # setting), so partition size stays bounded as the data grows.
+    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = (
         df.withColumn("_rk", rk)
         .repartitionByRange(n_parts, *sort)
