@@ -25,13 +25,19 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite", partition_
     return df.sparkSession.read.parquet(path)
 
 
-def publish_kafka(messages: DataFrame, bootstrap_servers: str, key: str | None = None) -> None:
+def publish_kafka(
+    messages: DataFrame, bootstrap_servers: str, key: str | None = None, order: str | None = None
+) -> None:
     """Send messages (``topic``, optional key column, ``value``) to a Kafka cluster as UTF-8.
 
-    Keying postings by account keeps one account's requests in one partition,
-    in the order they are written.
+    Keying postings by account keeps one account's requests in one topic
+    partition.  With ``order`` (for example the rank column) each key's
+    messages are written by one task in that order, so consumers see them in
+    rank order; a topic partition is consumed serially in any case.
     """
     key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    if key and order:
+        messages = messages.repartition(F.col(key)).sortWithinPartitions(F.col(key), F.col(order))
     (
         messages.select(F.col("topic"), key_col.alias("key"), F.col("value").cast("string").alias("value"))
         .write.format("kafka")
