@@ -10,7 +10,12 @@ from ledgerlift.operators.conform import dedupe_rows
 from ledgerlift.operators.keys import drop_known, keep_known, select_by_any_element
 from ledgerlift.plans.migration import PROMOTED_CURRENT_ACCOUNTS_SQL, promoted_accounts, staged_current_accounts
 from ledgerlift.plans.quality import PROMOTED_CUSTOMERS_SQL, promoted_customers
-from ledgerlift.plans.replies import parsed_outcome_events
+from ledgerlift.plans.replies import (
+    _ACCOUNT_OUTCOME_IDS,
+    _CUSTOMER_OUTCOME_IDS,
+    POSTINGS_ACCEPTED_SQL,
+    parsed_outcome_events,
+)
 from ledgerlift.sinks.layers import Layers
 from ledgerlift.sources.tables import read_table
 
@@ -201,3 +206,53 @@ SELECT 'core.migration.resource-requests' AS topic, CAST(p // 200 AS INT) AS bat
   list(id ORDER BY p) AS resource_ids, NULL AS value
 FROM r GROUP BY p // 200
 """
+
+# The statements below state everything but the message text (which carries
+# hashed ids); tests compare them with the value column left out.
+
+PENDING_TRANSFER_REQUESTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM flat_posting),
+acc AS ({POSTINGS_ACCEPTED_SQL}),
+e AS (SELECT * FROM d
+      WHERE EXISTS (SELECT 1 FROM core_account c WHERE c.alias = d.target_account_id)
+        AND NOT EXISTS (SELECT 1 FROM acc WHERE acc.global_reconciliator_id = 'mig-0302-7f3a'
+                        AND acc.client_batch_id = d.client_batch_id)),
+k AS (
+  SELECT *,
+    CASE WHEN lower(transaction_type) = 'hard_settlement'
+              THEN CASE WHEN lower(credit) = 'true' THEN 'inbound_hard_settlement' ELSE 'outbound_hard_settlement' END
+         WHEN lower(transaction_type) = 'custom_instruction' THEN 'custom_instruction' END AS kind,
+    CASE WHEN {_AMOUNT_OK} THEN CAST(abs(TRY_CAST(trim(amount) AS DECIMAL(38,2))) AS DECIMAL(28,2)) END AS amt,
+    CASE WHEN regexp_full_match(trim(account_sequence_number), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(account_sequence_number) AS BIGINT) END AS seq,
+    CASE WHEN regexp_full_match(value_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST(value_timestamp AS DATE) END AS vdate
+  FROM e)
+SELECT 'core.postings.posting-requests' AS topic, target_account_id AS key, client_transaction_id, kind, amt AS amount, seq,
+  CAST(row_number() OVER (PARTITION BY target_account_id ORDER BY seq, client_transaction_id NULLS LAST) AS INT) AS rank,
+  NULL AS value
+FROM k WHERE kind IS NOT NULL AND amt IS NOT NULL AND vdate IS NOT NULL AND seq IS NOT NULL
+"""
+
+_PENDING_ACCOUNT_IDS = f"""
+  SELECT DISTINCT a.id FROM ({PROMOTED_CURRENT_ACCOUNTS_SQL}) a
+  WHERE EXISTS (SELECT 1 FROM core_customer c WHERE list_contains(a.stakeholder_ids, c.external_customer_id))
+    AND NOT EXISTS (SELECT 1 FROM core_account k WHERE k.alias = a.id)"""
+
+ACCOUNT_MESSAGE_BATCHES_SQL = f"""
+WITH r AS (SELECT id, (row_number() OVER (ORDER BY id) - 1) AS p FROM ({_PENDING_ACCOUNT_IDS}))
+SELECT 'core.migration.resource-requests' AS topic, CAST(p // 50 AS INT) AS batch_no, CAST(count(*) AS INT) AS n_resources,
+  list(id ORDER BY p) AS resource_ids, NULL AS value
+FROM r GROUP BY p // 50
+"""
+
+RETRY_RESOURCES_SQL = f"""
+WITH outcomes AS ({_CUSTOMER_OUTCOME_IDS}),
+acct AS ({_ACCOUNT_OUTCOME_IDS})
+SELECT 'customer' AS entity, p.id AS resource_id, 2 AS attempt, NULL AS value FROM ({PROMOTED_CUSTOMERS_SQL}) p
+WHERE p.id NOT IN (SELECT id FROM outcomes WHERE run = 'mig-0302-7f3a' AND id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'account', a.id, 2, NULL FROM ({PROMOTED_CURRENT_ACCOUNTS_SQL}) a
+WHERE a.id NOT IN (SELECT id FROM acct WHERE run = 'mig-0302-7f3a' AND id IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM core_account k WHERE k.alias = a.id)
+"""

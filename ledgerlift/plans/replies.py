@@ -538,6 +538,30 @@ _CUSTOMER_OUTCOME_IDS = f"""
   FROM (SELECT *, unnest(json_extract(value, '$.resource_batch.resources[*]')) AS r FROM ({OUTCOME_EVENTS})
         WHERE event_type = 'DLQ' AND resource_type = 'CUSTOMER_RESOURCE')"""
 
+_ACCOUNT_OUTCOME_IDS = f"""
+  SELECT json_extract_string(value, '{_L}.id') AS id, coalesce({_run_sql(_L)}, 'global_reconciliator_id_VALUE_NOT_PRESENT') AS run
+  FROM ({OUTCOME_EVENTS}) WHERE event_type = 'RESOURCE_MIGRATED' AND event_status = 'RESOURCE_STATUS_FAILED'
+    AND resource_type = 'ACCOUNT_RESOURCE'
+  UNION ALL
+  SELECT json_extract_string(r, '$.id'),
+    coalesce(json_extract_string(r, '$.customer_resource.additional_details.global_reconciliator_id'),
+             json_extract_string(r, '$.account_resource.account.details.global_reconciliator_id'),
+             'global_reconciliator_id_VALUE_NOT_PRESENT')
+  FROM (SELECT *, unnest(json_extract(value, '$.resources[*]')) AS r FROM ({OUTCOME_EVENTS})
+        WHERE event_type = 'RESOURCE_BATCH_RESPONSE' AND resource_type = 'ACCOUNT_RESOURCE')
+  WHERE json_extract_string(r, '$.id') IS NOT NULL AND json_extract_string(r, '$.id') <> ''
+  UNION ALL
+  SELECT json_extract_string(value, '{_A}.alias'),
+    coalesce(json_extract_string(value, '{_A}.details.global_reconciliator_id'), 'global_reconciliator_id_VALUE_NOT_PRESENT')
+  FROM ({OUTCOME_EVENTS}) WHERE event_type = 'ACCOUNT_UPDATED_EVENT' AND event_status = 'ACCOUNT_STATUS_OPEN'
+  UNION ALL
+  SELECT json_extract_string(r, '$.id'),
+    coalesce(json_extract_string(r, '$.customer_resource.additional_details.global_reconciliator_id'),
+             json_extract_string(r, '$.account_resource.account.details.global_reconciliator_id'),
+             'global_reconciliator_id_VALUE_NOT_PRESENT')
+  FROM (SELECT *, unnest(json_extract(value, '$.resource_batch.resources[*]')) AS r FROM ({OUTCOME_EVENTS})
+        WHERE event_type = 'DLQ' AND resource_type = 'ACCOUNT_RESOURCE')"""
+
 CUSTOMERS_WITHOUT_REPLY_SQL = f"""
 SELECT p.id FROM ({PROMOTED_CUSTOMERS_SQL}) p
 WHERE p.id NOT IN (SELECT id FROM ({_CUSTOMER_OUTCOME_IDS}) WHERE run = 'mig-0302-7f3a' AND id IS NOT NULL)

@@ -124,6 +124,9 @@ TIMED_CASES = [
     (rep.postings_rejected, rep.POSTINGS_REJECTED_SQL, (), TIMED + ["migration_timestamp"]),
     (rep.postings_dead_lettered, rep.POSTINGS_DEAD_LETTERED_SQL, (), TIMED + ["migration_timestamp"]),
     (load.customer_load_messages, load.CUSTOMER_MESSAGE_BATCHES_SQL, (), ["value"]),
+    (load.account_load_messages, load.ACCOUNT_MESSAGE_BATCHES_SQL, (), ["value"]),
+    (load.posting_load_messages, load.PENDING_TRANSFER_REQUESTS_SQL, (), ["value"]),
+    (load.retry_load_messages, load.RETRY_RESOURCES_SQL, (), ["value"]),
 ]
 
 
