@@ -40,16 +40,29 @@ def iso_instant(text: Column) -> Column:
     return F.date_format(ts, ISO_INSTANT_TEXT)
 
 
-def account_resource_columns(accounts: DataFrame, run_id: str) -> DataFrame:
-    """Account rows as load-resource columns (flat), one row per input row."""
+def account_resource_columns(
+    accounts: DataFrame, run_id: str, load_time: str | None = None, load_time_versions: tuple[str, ...] = ()
+) -> DataFrame:
+    """Account rows as load-resource columns (flat), one row per input row.
+
+    Accounts of the product versions in ``load_time_versions`` are opened at
+    ``load_time`` (ISO text given by the caller) instead of their source
+    dates; the original creation date always stays in account_opening_date.
+    """
+    def dated(column: str) -> Column:
+        iso = iso_instant(F.col(column))
+        if load_time and load_time_versions:
+            return F.when(F.col("smart_contract_version_id").isin(*load_time_versions), F.lit(load_time)).otherwise(iso)
+        return iso
+
     return accounts.select(
         "id",
         "smart_contract_version_id",
         "stakeholder_ids",
         "alias",
         "status",
-        iso_instant(F.col("source_create_timestamp")).alias("source_create_timestamp"),
-        iso_instant(F.col("source_open_timestamp")).alias("source_open_timestamp"),
+        dated("source_create_timestamp").alias("source_create_timestamp"),
+        dated("source_open_timestamp").alias("source_open_timestamp"),
         F.col("source_create_timestamp").alias("account_opening_date"),
         F.when(F.col("permitted_denominations").isNull(), F.array().cast("array<string>"))
         .otherwise(F.array(F.col("permitted_denominations")))

@@ -119,3 +119,20 @@ def test_transfer_routing_and_custom_legs(spark):
     assert t1 == Decimal("12.35")
     legs = df.filter("transaction_id = 't2'").select(M.settlement_legs(df).alias("l")).first()["l"]
     assert [(l["credit"], l["account_id"], l["account_address"]) for l in legs] == [(True, "GL1", "DR"), (False, "ACC1", "CR")]
+
+
+def test_listed_versions_open_at_load_time(spark):
+    rows = spark.createDataFrame(
+        [("a", "pv-1", ["c"], "A", "OPEN", "2020-01-02 03:04:05", "2020-01-03", "VND", '{"x":{"string_value":"1"}}'),
+         ("b", "pv-2", ["c"], "B", "OPEN", "2020-01-02 03:04:05", None, None, None)],
+        "id string, smart_contract_version_id string, stakeholder_ids array<string>, alias string, status string,"
+        " source_create_timestamp string, source_open_timestamp string, permitted_denominations string,"
+        " parameter_values string",
+    )
+    out = {r["id"]: r for r in M.account_resource_columns(rows, "run", "2026-03-02T06:00:00Z", ("pv-2",)).collect()}
+    assert out["a"]["source_create_timestamp"] == "2020-01-02T03:04:05Z"
+    assert out["a"]["source_open_timestamp"] == "2020-01-03T00:00:00Z"
+    assert out["a"]["permitted_denominations"] == ["VND"] and out["a"]["parameters"] == {"x": {"string_value": "1"}}
+    assert out["b"]["source_create_timestamp"] == "2026-03-02T06:00:00Z"
+    assert out["b"]["account_opening_date"] == "2020-01-02 03:04:05"
+    assert out["b"]["permitted_denominations"] == []
