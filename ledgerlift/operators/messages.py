@@ -244,16 +244,22 @@ def posting_messages(transfers: DataFrame, run_id: str, attempt: int = 1) -> tup
         .when(strict_date(F.col("value_timestamp")).isNull(), F.lit("bad_value_timestamp"))
         .when(seq.isNull(), F.lit("bad_sequence_number"))
     )
-    tagged = transfers.withColumn("_reason", reason)
-    rejected = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    # Both outputs read one materialisation of the tagged transfers, so the
+    # upstream selection runs once and a lost executor cannot split them.
+    tagged = transfers.withColumns(
+        {"_reason": reason, "_kind": kind, "_amount": amount, "_seq": seq, "_value": posting_request(transfers, run_id, attempt)}
+    ).checkpoint(eager=True)
+    rejected = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").drop(
+        "_kind", "_amount", "_seq", "_value"
+    )
     ok = tagged.filter(F.col("_reason").isNull()).select(
         F.lit(POSTING_TOPIC).alias("topic"),
         F.col("target_account_id").alias("key"),
         "client_transaction_id",
-        kind.alias("kind"),
-        amount.alias("amount"),
-        seq.alias("seq"),
-        posting_request(transfers, run_id, attempt).alias("value"),
+        F.col("_kind").alias("kind"),
+        F.col("_amount").alias("amount"),
+        F.col("_seq").alias("seq"),
+        F.col("_value").alias("value"),
     )
     ranked = rank_within(ok, ["key"], [F.col("seq").asc(), F.col("client_transaction_id").asc_nulls_last()], name="rank")
     sent = ranked.select("topic", "key", "client_transaction_id", "kind", "amount", "seq", F.col("rank").cast("int"), "value")

@@ -48,6 +48,20 @@ def _local_numbers(batches):
         yield out
 
 
+# Target bytes of one range partition.
+RANGE_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for ``df``: at least the shuffle setting, and enough
+    that each holds about ``RANGE_PARTITION_BYTES`` by the optimizer's size
+    estimate (computed from statistics; nothing is executed)."""
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(base, -(-size // RANGE_PARTITION_BYTES))
+
+
 def rank_within(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,9 +78,7 @@ def rank_within(
     spark = df.sparkSession
     rk = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    # As many range partitions as the input has splits (at least the shuffle
-    # setting), so partition size stays bounded as the data grows.
-    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n_parts = partitions or range_partitions(df)
     ranged = (
         df.withColumn("_rk", rk)
         .repartitionByRange(n_parts, *sort)
