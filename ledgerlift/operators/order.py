@@ -48,8 +48,9 @@ def _local_numbers(batches):
         yield out
 
 
-# Target bytes of one range partition.
+# Target bytes of one range partition, and an upper bound on their number.
 RANGE_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 100_000
 
 
 def range_partitions(df: DataFrame) -> int:
@@ -59,7 +60,10 @@ def range_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(base, -(-size // RANGE_PARTITION_BYTES))
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes").rstrip("bB"))
+    if size >= unknown:
+        return base  # the optimizer does not know the size
+    return min(max(base, -(-size // RANGE_PARTITION_BYTES)), MAX_RANGE_PARTITIONS)
 
 
 def rank_within(
