@@ -54,16 +54,23 @@ MAX_RANGE_PARTITIONS = 100_000
 
 
 def range_partitions(df: DataFrame) -> int:
-    """Range partitions for ``df``: at least the shuffle setting, and enough
-    that each holds about ``RANGE_PARTITION_BYTES`` by the optimizer's size
-    estimate (computed from statistics; nothing is executed)."""
+    """Range partitions for ``df``: at least the shuffle setting, and about one
+    per ``RANGE_PARTITION_BYTES`` of input read by the plan.
+
+    The input size is the sum of the optimizer's estimates for the plan's
+    leaves (the scanned tables); joins are not multiplied in, and leaves of
+    unknown size are left out.  Nothing is executed.
+    """
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes").rstrip("bB"))
-    if size >= unknown:
-        return base  # the optimizer does not know the size
-    return min(max(base, -(-size // RANGE_PARTITION_BYTES)), MAX_RANGE_PARTITIONS)
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for i in range(leaves.length()):
+        size = int(str(leaves.apply(i).stats().sizeInBytes()))
+        if size < unknown:
+            total += size
+    return min(max(base, -(-total // RANGE_PARTITION_BYTES)), MAX_RANGE_PARTITIONS)
 
 
 def rank_within(
