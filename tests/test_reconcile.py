@@ -43,3 +43,20 @@ def test_field_report_worked_example(spark):
     assert row["targetField"] == "a:x|b:z|c:"
     assert row["result"] == 66.67
     assert row["detailError"] == "a:  |b: b: Origen -> y, Destino -> z|c:  "
+
+
+def test_spec_documents_with_join_and_condition(spark):
+    # Made-up legacy rows, a product lookup and core rows.
+    legacy = spark.createDataFrame(
+        [("A1", "P1", "OPEN"), ("A2", "P2", "OPEN"), ("A3", "P1", "CLOSED")], "id string, code string, status string"
+    )
+    lookup = spark.createDataFrame([("P1", "CA"), ("P2", "SA")], "code string, product string")
+    core = spark.createDataFrame([("A1", "CA"), ("A2", "OD"), ("A3", "CA")], "alias string, product string")
+    tables = {"legacy": legacy, "lookup": lookup, "core": core}
+    source = {
+        "table": "legacy", "key": "id", "fields": ["product"], "condition": "status = 'OPEN'",
+        "joins": [{"table": "lookup", "left_key": "code", "right_key": "code", "how": "left"}],
+    }
+    target = {"table": "core", "key": "alias", "fields": ["product"]}
+    rows = {r["key"]: r["result"] for r in R.compare_from_specs(tables, source, target, "r").collect()}
+    assert rows == {"A1": 100.0, "A2": 0.0}
