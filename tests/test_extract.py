@@ -57,3 +57,14 @@ def test_landed_csv_files_gate_and_fail_on_malformed_records(spark):
         from ledgerlift.sources.landing import read_landed
 
         read_landed(spark, bad, "csv").collect()
+
+
+def test_missing_or_empty_folder_reads_as_declared_empty_table(spark):
+    from ledgerlift.plans.raw import BALANCES_CA_SCHEMA
+    from ledgerlift.sources.scan import scan_parquet_or_empty
+
+    missing = scan_parquet_or_empty(spark, tempfile.mkdtemp(prefix="absent-") + "/nothing", BALANCES_CA_SCHEMA)
+    assert missing.count() == 0 and missing.schema == BALANCES_CA_SCHEMA
+    empty_dir = tempfile.mkdtemp(prefix="empty-")
+    empty = scan_parquet_or_empty(spark, empty_dir, BALANCES_CA_SCHEMA)
+    assert empty.count() == 0 and empty.columns == [f.name for f in BALANCES_CA_SCHEMA.fields]
