@@ -50,10 +50,14 @@ def join_product_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _split_and_store(spark: SparkSession, flagged: DataFrame, job: str) -> DataFrame:
-    """Write matched rows and orphans as two tables in one pass; read both back."""
+def _split_and_store(spark: SparkSession, flagged: DataFrame, job: str, matched_table: str, orphan_table: str) -> DataFrame:
+    """Write matched rows and orphans as two tables in one pass; read both back.
+
+    The tables are the ``table=<name>`` folders under the job's folder.
+    """
     base = run_folder(spark, job)
-    write_parquet(flagged, base, "overwrite", partition_by=("matched",))
+    named = flagged.withColumn("table", F.when(F.col("matched"), F.lit(matched_table)).otherwise(F.lit(orphan_table)))
+    write_parquet(named, base, "overwrite", partition_by=("table",))
     return spark.read.parquet(base)
 
 
@@ -62,7 +66,7 @@ def split_orphans_by_array(spark: SparkSession, folder: str) -> DataFrame:
     accounts = read_table(spark, folder, "legacy_account").select("id", "alias", "stakeholder_ids")
     customers = read_table(spark, folder, "legacy_customer")
     flagged = K.flag_by_any_element(accounts, "stakeholder_ids", customers, "id")
-    stored = _split_and_store(spark, flagged, "split_orphans_by_array")
+    stored = _split_and_store(spark, flagged, "split_orphans_by_array", "aux_account", "orphan_account")
     return stored.select("id", "alias", F.col("matched").cast("boolean"))
 
 
@@ -70,7 +74,7 @@ def split_orphans_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Posting batches whose target account is in the core, and orphans."""
     batches = read_table(spark, folder, "posting_instruction_batch").select("id", "target_account_id")
     flagged = K.flag_by_key(batches, "target_account_id", read_table(spark, folder, "core_account"), "alias")
-    stored = _split_and_store(spark, flagged, "split_orphans_by_key")
+    stored = _split_and_store(spark, flagged, "split_orphans_by_key", "aux_posting_instruction_batch", "orphan_posting")
     return stored.select("id", "target_account_id", F.col("matched").cast("boolean"))
 
 
