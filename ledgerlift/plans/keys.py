@@ -95,8 +95,9 @@ def map_product_codes(spark: SparkSession, folder: str) -> DataFrame:
     accounts = read_table(spark, folder, "legacy_account").select("id", "legacy_product_code")
     mapped = K.map_product_codes(accounts, read_table(spark, folder, "product_code_map"), MAPPING_AS_OF)
     base = run_folder(spark, "map_product_codes")
-    write_parquet(mapped, base, "overwrite", partition_by=("mapped",))
-    return spark.read.parquet(base).select("id", "legacy_product_code", "product", "mapped_version", F.col("mapped").cast("boolean"))
+    named = mapped.withColumn("table", F.when(F.col("mapped"), F.lit("account_product")).otherwise(F.lit("unmapped_account")))
+    write_parquet(named, base, "overwrite", partition_by=("table",))
+    return spark.read.parquet(base).select("id", "legacy_product_code", "product", "mapped_version", "mapped")
 
 
 def join_chain(spark: SparkSession, folder: str) -> DataFrame:
