@@ -150,7 +150,7 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text
     rows = rows.filter("label is not null and text is not null").withColumn("pick", F.xxhash64("id"))
     counts = rows.groupBy("label").agg(F.count("*").alias("n"))
     # Thin out first, so that only a few times the sample is sorted.
-    share = F.pmod("pick", F.lit(1_000_003)) * F.col("n") < F.lit(1_000_003) * 4 * SAMPLE_DOCUMENTS
+    share = F.pmod("pick", F.lit(1_000_003)) * F.col("n") < F.lit(1_000_003 * 4 * SAMPLE_DOCUMENTS)
     start = F.pmod(F.shiftright("pick", 20), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)).cast("int") + 1
     sample = (
         rows.join(counts, "label")

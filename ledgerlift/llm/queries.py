@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlift.llm import decontamination, language, mixing, near_duplicates, token_files
+from ledgerlift.llm import decontamination, language, mixing, near_duplicates, neighbours, secrets, token_files, warc
 from ledgerlift.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -46,3 +46,37 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as packed token ids, then list what the shards hold."""
     return token_files.read_tokens(token_files.write_tokens(read_table(spark, folder, "documents"), tokenizer_file()))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector the twenty others with the largest inner product."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files and list them from the merged index of what was read back.
+
+    The pages have no time of capture; they count as captured a second apart in
+    order of id.
+    """
+    pages = read_table(spark, folder, "pages").withColumn("captured_at", F.timestamp_seconds(F.lit(1_767_225_600) + F.col("page_id")))
+    index = warc.capture_index(warc.write_archives(pages))
+    return index.select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the three basic kinds, a digest of their spans, and all spans."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    basic = F.array(F.lit("assign"), F.lit("access"), F.lit("hex"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: F.array_contains(basic, s["kind"]))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

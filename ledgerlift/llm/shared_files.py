@@ -20,7 +20,7 @@ def open_output(path: str) -> NativeFile:
     """Create a file, with its folder if need be."""
     system, name = _located(path)
     system.create_dir(name.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(name)
+    return system.open_output_stream(name, compression=None)
 
 
 def open_input(path: str) -> NativeFile:
