@@ -21,7 +21,8 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,11 @@ _VISIBLE = bytes(c not in b" \t\n\x0b\x0c\r\xc2\xe1\xe2\xe3" for c in range(256)
 _LETTER = bytes(65 <= c <= 90 or 97 <= c <= 122 for c in range(256))
 
 
+# One visible word, with at most one space before it.
+_WORD = r"^ ?[^\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$"
+_WORDS_AT_ONCE = 40
+
+
 class Encoder:
     """Encodes many texts at once, each distinct piece of them only once."""
 
@@ -76,7 +82,31 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to other tasks
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, list[int]] = {}
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        # Pieces seen before, the number of ids of each, and all their ids.
+        self.known = pa.array([], pa.large_string())
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The pieces in some order, the number of ids of each, and all their ids."""
+        plain = pc.match_substring_regex(pieces, _WORD)
+        if len(self.line_feed) != 1:
+            plain = pc.and_(plain, False)
+        words, others = pieces.filter(plain), pieces.filter(pc.invert(plain))
+        other_ids = self._ids(others.to_pylist())
+        sizes, ids = [np.fromiter(map(len, other_ids), np.int64, len(others))], [np.fromiter(chain.from_iterable(other_ids), np.uint32)]
+        # A line feed keeps words apart and is an id of its own, so many are encoded as one text.
+        listed = words.to_pylist()
+        joined = ["\n".join(listed[i : i + _WORDS_AT_ONCE]) + "\n" for i in range(0, len(listed), _WORDS_AT_ONCE)]
+        for lines in self._ids(joined):
+            line = np.array(lines, np.uint32)
+            ends = np.flatnonzero(line == self.line_feed[0])
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+            ids.append(np.delete(line, ends))
+        return pa.concat_arrays([others, words]), np.concatenate(sizes), np.concatenate(ids)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, ``end_id`` after each text, and the number of ids of each text."""
@@ -84,23 +114,30 @@ class Encoder:
         bounds = _piece_bounds(raw, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(raw))
         coded = pc.dictionary_encode(pieces)
-        distinct = coded.dictionary.to_pylist()
-        new = [p for p in distinct if p not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {p: e.ids for p, e in zip(new, encoded)}
-        ids_of = [fresh[p] if p in fresh else self.known[p] for p in distinct]
+        distinct = coded.dictionary
+        new, new_sizes, new_ids = self._encode_pieces(distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.known))))
+        known = pa.concat_arrays([self.known, new])
+        sizes, ids = np.concatenate([self.sizes, new_sizes]), np.concatenate([self.ids, new_ids])
         if len(self.known) < REMEMBERED:
-            self.known.update(fresh)
-        sizes = np.fromiter(map(len, ids_of), np.int64, len(ids_of))
-        flat = np.fromiter((i for ids in ids_of for i in ids), np.uint32, int(sizes.sum()))
-        which = coded.indices.to_numpy()
+            self.known, self.sizes, self.ids = known, sizes, ids
+        which = pc.index_in(distinct, value_set=known).to_numpy()[coded.indices.to_numpy()]
         n = sizes[which]
         ends = np.cumsum(n)
-        first = np.cumsum(sizes) - sizes
-        ids = flat[np.arange(n.sum()) + np.repeat(first[which] - (ends - n), n)]
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - n), n)
+        places += np.arange(len(places))
         text_ends = np.concatenate([[0], ends])[np.searchsorted(bounds, offsets[1:])]
         counts = np.diff(text_ends, prepend=0) + 1
-        return np.insert(ids, text_ends, end_id), counts
+        out = np.full(len(places) + len(counts), end_id, np.uint32)
+        from_text = np.ones(len(out), np.bool_)
+        from_text[np.cumsum(counts) - 1] = False
+        out[from_text] = ids[places]
+        return out, counts
+
+
+@cache
+def _encoder(tokenizer_file: str) -> Encoder:
+    """One encoder for all tasks that a Python process runs, with what it remembers."""
+    return Encoder(tokenizer_file)
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -111,7 +148,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file:
         for batch in batches:
             for part in slices(batch, "text"):
                 if out is None:
-                    encoder, out = Encoder(tokenizer_file), open_output(name)
+                    encoder, out = _encoder(tokenizer_file), open_output(name)
                     out.write(MAGIC)
                     first = part.column("id")[0].as_py()
                 ids, counts = encoder.encode(part.column("text"), end_id)
@@ -196,5 +233,5 @@ def read_tokens(shards: DataFrame, id_column: str = "doc_id") -> DataFrame:
     ``start`` counts the ids of all documents before it, ``n_tokens`` its own with
     the end id, and the checksum is over its ids as little-endian 32-bit integers.
     """
-    each = shards.select("shard", "start").repartition("shard")
+    each = shards.select("shard", "start").repartition(max(1, shards.count()))  # a task for each shard
     return each.mapInArrow(_read_shards, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_column)

@@ -191,7 +191,8 @@ def capture_index(archives: DataFrame) -> DataFrame:
     spark = archives.sparkSession
     types = {"string": pa.string(), "long": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
     schema = pa.schema([(name, types[kind]) for name, kind in (field.split() for field in INDEX.split(", "))])
-    runs = archives.repartition("archive").mapInArrow(partial(_index, schema=schema), INDEX)
+    each = archives.repartition(max(1, archives.count()))  # a task for each archive
+    runs = each.mapInArrow(partial(_index, schema=schema), INDEX)
     runs = write_and_read(runs, run_folder(spark, "capture-runs"))
     key = ["url_key", "captured_at", "id"]
     return runs.repartitionByRange(*key).sortWithinPartitions("run", *key).mapInArrow(_merge, INDEX)
