@@ -37,7 +37,8 @@ class Child:
     JSON array of date text), 'map' (date-to-amount object, amounts summed),
     or 'single' (one JSON object per child row, not aggregated: each child
     row yields its own account row).  ``default`` is the text used when a
-    parameter row has no children; None drops such accounts (inner join).
+    parameter row has no children; None leaves such accounts out of staging,
+    and ``without_children`` lists them.
     """
 
     name: str
@@ -55,15 +56,15 @@ class ProductSpec:
     parameters: Sequence[Parameter]
     children: Sequence[Child] = field(default_factory=tuple)
     join: str = "inner"
+    # Rates and amounts, those of children too, are rounded to this type.
+    decimal: T.DecimalType = MONEY_DECIMAL
 
 
-def parameter_text(col: Column, dtype: T.DataType, wrapper: str) -> Column:
+def parameter_text(col: Column, dtype: T.DataType, wrapper: str, decimal: T.DecimalType) -> Column:
     """A parameter value as the text the core expects inside its wrapper."""
     if wrapper == DECIMAL:
-        if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-            return col.try_cast(PARAMETER_DECIMAL).cast("string")
-        if isinstance(dtype, T.StringType):
-            return col.try_cast(PARAMETER_DECIMAL).cast("string")
+        if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType, T.StringType)):
+            return col.try_cast(decimal).cast("string")
     if isinstance(dtype, (T.DateType,)):
         return F.date_format(col, "yyyy-MM-dd")
     return col.cast("string")
@@ -77,7 +78,7 @@ def encode_parameters(params: DataFrame, spec: ProductSpec, nested: Mapping[str,
     """
     types = {f.name: f.dataType for f in params.schema.fields}
     entries = [
-        F.struct(parameter_text(F.col(p.name), types[p.name], p.wrapper).alias(p.wrapper)).alias(p.name)
+        F.struct(parameter_text(F.col(p.name), types[p.name], p.wrapper, spec.decimal).alias(p.wrapper)).alias(p.name)
         for p in spec.parameters
     ]
     for name, text in (nested or {}).items():
@@ -85,10 +86,10 @@ def encode_parameters(params: DataFrame, spec: ProductSpec, nested: Mapping[str,
     return F.to_json(F.struct(*entries), {"ignoreNullFields": "false"})
 
 
-def _child_rows(child: Child, df: DataFrame) -> DataFrame:
+def _child_rows(child: Child, df: DataFrame, decimal: T.DecimalType) -> DataFrame:
     """(parameter_values_id, text) per parameter row for one child table."""
     if child.kind == "records":
-        cast = df.withColumns({c: F.col(c).try_cast(PARAMETER_DECIMAL) for c in child.decimals})
+        cast = df.withColumns({c: F.col(c).try_cast(decimal) for c in child.decimals})
         nested = N.nest_structs(cast, "parameter_values_id", child.fields, "_c")
         return nested.select("parameter_values_id", F.to_json("_c").alias(child.name))
     if child.kind == "dates":
@@ -97,7 +98,7 @@ def _child_rows(child: Child, df: DataFrame) -> DataFrame:
         m = N.nest_map(df, "parameter_values_id", F.date_format(F.col(child.key), "yyyy-MM-dd"), child.value, child.name, MONEY_DECIMAL)
         return m.select("parameter_values_id", F.to_json(child.name).alias(child.name))
     if child.kind == "single":
-        cast = df.withColumns({c: F.col(c).try_cast(PARAMETER_DECIMAL) for c in child.decimals})
+        cast = df.withColumns({c: F.col(c).try_cast(decimal) for c in child.decimals})
         return cast.select("parameter_values_id", F.to_json(F.struct(*child.fields)).alias(child.name))
     raise ValueError(f"unknown child kind {child.kind!r}")
 
@@ -117,7 +118,7 @@ def stage_accounts(
     p = params
     nested: dict[str, Column] = {}
     for child in spec.children:
-        rows = _child_rows(child, children[child.name]).withColumnRenamed("parameter_values_id", "_pvid")
+        rows = _child_rows(child, children[child.name], spec.decimal).withColumnRenamed("parameter_values_id", "_pvid")
         how = "left" if child.default is not None else "inner"
         p = p.join(rows, p["id"] == rows["_pvid"], how).drop("_pvid")
         text = F.col(child.name)
@@ -128,55 +129,103 @@ def stage_accounts(
     return joined.select(*staged.columns, "parameter_values")
 
 
-def _params(names: str) -> list[Parameter]:
-    """Parse 'name:d, name:e, name:s' into parameters."""
-    kinds = {"d": DECIMAL, "e": ENUMERATION, "s": STRING}
-    out = []
-    for item in names.split(","):
-        name, kind = item.strip().split(":")
-        out.append(Parameter(name, kinds[kind]))
-    return out
-
-
-# Current-account parameters in document order (d decimal, e enumeration, s string).
-CA_PARAMETERS = _params(
-    "accrual_precision:d, application_precision:d, apply_interest_and_skip_end_of_day:e, denomination:s, "
-    "deposit_non_term_interest_code:s, interest_application_day:d, interest_application_frequency:e, "
-    "interest_resolve_type:s, margin_interest_rate:d, minimum_balance:d, minimum_balance_requirement:d, "
-    "overdraft_account_id:s, overdraft_original_limit:d, overdraft_limit_block:e, account_status_requested_by:e"
+# Current-account parameters in document order, each with its wrapper.
+CA_PARAMETERS = (
+    Parameter("accrual_precision", DECIMAL),
+    Parameter("application_precision", DECIMAL),
+    Parameter("apply_interest_and_skip_end_of_day", ENUMERATION),
+    Parameter("denomination", STRING),
+    Parameter("deposit_non_term_interest_code", STRING),
+    Parameter("interest_application_day", DECIMAL),
+    Parameter("interest_application_frequency", ENUMERATION),
+    Parameter("interest_resolve_type", STRING),
+    Parameter("margin_interest_rate", DECIMAL),
+    Parameter("minimum_balance", DECIMAL),
+    Parameter("minimum_balance_requirement", DECIMAL),
+    Parameter("overdraft_account_id", STRING),
+    Parameter("overdraft_original_limit", DECIMAL),
+    Parameter("overdraft_limit_block", ENUMERATION),
+    Parameter("account_status_requested_by", ENUMERATION),
 )
 # Savings parameters in document order.
-SA_PARAMETERS = _params(
-    "account_status_requested_by:e, accrual_precision:d, add_on_principal_days_before_maturity:d, "
-    "add_on_principal_during_tenure:e, add_on_principal_on_maturity_day:e, adjusted_interest_day:d, "
-    "application_precision:d, branch_internal_account:s, customer_nominated_account:s, days_in_year:e, "
-    "denomination:s, deposit_non_term_interest_code:s, desired_maturity_date:s, early_partial_withdrawal_allowed:e, "
-    "effective_interest_rate:d, immediate_interest_date:s, interest_application_frequency:e, "
-    "interest_application_type:e, interest_resolve_type:s, minimum_balance:d, "
-    "minimum_balance_after_partial_withdrawal:d, minimum_initial_deposit:d, minimum_partial_withdrawal_amount:d, "
-    "multiple_deposit_allowed:e, new_interest_rate_update_method:e, "
-    "number_of_days_to_end_reminder_return_withdrawal:d, number_of_days_to_start_reminder_return_withdrawal:d, "
-    "proposed_deposit_amount:d, rollover_option:e, savings_account_status:e, term_start_date:s, withdrawal_amount:d"
+SA_PARAMETERS = (
+    Parameter("account_status_requested_by", ENUMERATION),
+    Parameter("accrual_precision", DECIMAL),
+    Parameter("add_on_principal_days_before_maturity", DECIMAL),
+    Parameter("add_on_principal_during_tenure", ENUMERATION),
+    Parameter("add_on_principal_on_maturity_day", ENUMERATION),
+    Parameter("adjusted_interest_day", DECIMAL),
+    Parameter("application_precision", DECIMAL),
+    Parameter("branch_internal_account", STRING),
+    Parameter("customer_nominated_account", STRING),
+    Parameter("days_in_year", ENUMERATION),
+    Parameter("denomination", STRING),
+    Parameter("deposit_non_term_interest_code", STRING),
+    Parameter("desired_maturity_date", STRING),
+    Parameter("early_partial_withdrawal_allowed", ENUMERATION),
+    Parameter("effective_interest_rate", DECIMAL),
+    Parameter("immediate_interest_date", STRING),
+    Parameter("interest_application_frequency", ENUMERATION),
+    Parameter("interest_application_type", ENUMERATION),
+    Parameter("interest_resolve_type", STRING),
+    Parameter("minimum_balance", DECIMAL),
+    Parameter("minimum_balance_after_partial_withdrawal", DECIMAL),
+    Parameter("minimum_initial_deposit", DECIMAL),
+    Parameter("minimum_partial_withdrawal_amount", DECIMAL),
+    Parameter("multiple_deposit_allowed", ENUMERATION),
+    Parameter("new_interest_rate_update_method", ENUMERATION),
+    Parameter("number_of_days_to_end_reminder_return_withdrawal", DECIMAL),
+    Parameter("number_of_days_to_start_reminder_return_withdrawal", DECIMAL),
+    Parameter("proposed_deposit_amount", DECIMAL),
+    Parameter("rollover_option", ENUMERATION),
+    Parameter("savings_account_status", ENUMERATION),
+    Parameter("term_start_date", STRING),
+    Parameter("withdrawal_amount", DECIMAL),
 )
 # Overdraft parameters in document order.
-OD_PARAMETERS = _params(
-    "accrual_precision:d, denomination:s, original_maturity_date:s, penalty_interest_rate:d, write_off:e, "
-    "penalty_principal_rate_multiplier:d, debt_group:d, fixed_interest_term:d, application_precision:d, "
-    "minimum_interest_rate:d, maximum_interest_rate:d, interest_repayment_method:e, days_in_year:e, "
-    "grace_period_for_interest:d, start_from_actual_due_date:e, current_account_id:s"
+OD_PARAMETERS = (
+    Parameter("accrual_precision", DECIMAL),
+    Parameter("denomination", STRING),
+    Parameter("original_maturity_date", STRING),
+    Parameter("penalty_interest_rate", DECIMAL),
+    Parameter("write_off", ENUMERATION),
+    Parameter("penalty_principal_rate_multiplier", DECIMAL),
+    Parameter("debt_group", DECIMAL),
+    Parameter("fixed_interest_term", DECIMAL),
+    Parameter("application_precision", DECIMAL),
+    Parameter("minimum_interest_rate", DECIMAL),
+    Parameter("maximum_interest_rate", DECIMAL),
+    Parameter("interest_repayment_method", ENUMERATION),
+    Parameter("days_in_year", ENUMERATION),
+    Parameter("grace_period_for_interest", DECIMAL),
+    Parameter("start_from_actual_due_date", ENUMERATION),
+    Parameter("current_account_id", STRING),
 )
 # Loan parameters in document order.
-LOAN_PARAMETERS = _params(
-    "accrual_precision:d, application_precision:d, days_in_year:e, debt_group:d, denomination:s, "
-    "disbursement_account:s, fixed_interest_term:d, grace_period_for_interest:d, grace_period_for_principal:d, "
-    "interest_repayment_method:e, maximum_interest_rate:d, minimum_interest_rate:d, original_maturity_date:s, "
-    "penalty_interest_rate:d, penalty_principal_rate_multiplier:d, principal:d, start_from_actual_due_date:e, "
-    "write_off:e"
+LOAN_PARAMETERS = (
+    Parameter("accrual_precision", DECIMAL),
+    Parameter("application_precision", DECIMAL),
+    Parameter("days_in_year", ENUMERATION),
+    Parameter("debt_group", DECIMAL),
+    Parameter("denomination", STRING),
+    Parameter("disbursement_account", STRING),
+    Parameter("fixed_interest_term", DECIMAL),
+    Parameter("grace_period_for_interest", DECIMAL),
+    Parameter("grace_period_for_principal", DECIMAL),
+    Parameter("interest_repayment_method", ENUMERATION),
+    Parameter("maximum_interest_rate", DECIMAL),
+    Parameter("minimum_interest_rate", DECIMAL),
+    Parameter("original_maturity_date", STRING),
+    Parameter("penalty_interest_rate", DECIMAL),
+    Parameter("penalty_principal_rate_multiplier", DECIMAL),
+    Parameter("principal", DECIMAL),
+    Parameter("start_from_actual_due_date", ENUMERATION),
+    Parameter("write_off", ENUMERATION),
 )
 
 BLOCKADE = Child("blockade", "records", fields=("blockade_id", "start", "end", "block_amount"), default="[]")
 
-CURRENT_ACCOUNT = ProductSpec("CA", CA_PARAMETERS, (BLOCKADE,))
+CURRENT_ACCOUNT = ProductSpec("CA", CA_PARAMETERS, (BLOCKADE,), decimal=PARAMETER_DECIMAL)
 SAVINGS = ProductSpec(
     "SA",
     SA_PARAMETERS,
@@ -214,13 +263,31 @@ PRODUCTS = {"CA": CURRENT_ACCOUNT, "SA": SAVINGS, "OD": OVERDRAFT, "LOAN": LOAN}
 
 
 def decimal_overflows(params: DataFrame, spec: ProductSpec) -> DataFrame:
-    """Parameter rows whose decimal parameters do not fit decimal(12,4)."""
+    """Parameter rows whose decimal parameters do not fit the product's decimal type."""
     types = {f.name: f.dataType for f in params.schema.fields}
     cols = [
         p.name for p in spec.parameters
         if p.wrapper == DECIMAL and isinstance(types.get(p.name), (T.DoubleType, T.FloatType, T.DecimalType, T.StringType))
     ]
     failed = F.array_compact(
-        F.array(*[F.when(F.col(c).isNotNull() & F.col(c).try_cast(PARAMETER_DECIMAL).isNull(), F.lit(c)) for c in cols])
+        F.array(*[F.when(F.col(c).isNotNull() & F.col(c).try_cast(spec.decimal).isNull(), F.lit(c)) for c in cols])
     )
     return params.select("id", "account_id", failed.alias("cast_failed")).filter(F.size("cast_failed") > 0)
+
+
+def without_children(
+    accounts: DataFrame, params: DataFrame, children: Mapping[str, DataFrame], spec: ProductSpec
+) -> DataFrame:
+    """Accounts that ``stage_accounts`` leaves out as a child they need is missing.
+
+    One row per (account, parameter row) pair: the account's id, the parameter
+    row's id and the names of the missing children.
+    """
+    needed = [child.name for child in spec.children if child.default is None]
+    pairs = params.select(F.col("id").alias("parameter_values_id"), F.col("account_id").alias("_acc"))
+    for name in needed:
+        present = children[name].select(F.col("parameter_values_id").alias("_pvid"), F.lit(True).alias(f"_{name}")).distinct()
+        pairs = pairs.join(present, pairs["parameter_values_id"] == present["_pvid"], "left").drop("_pvid")
+    absent = F.array_compact(F.array(*[F.when(F.col(f"_{n}").isNull(), F.lit(n)) for n in needed])).cast("array<string>")
+    pairs = pairs.select("parameter_values_id", "_acc", absent.alias("missing")).filter(F.size("missing") > 0)
+    return accounts.select("id").join(pairs, F.col("id") == F.col("_acc")).drop("_acc")

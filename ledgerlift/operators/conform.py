@@ -79,7 +79,7 @@ def filter_spec(
     """
     out = df
     if condition:
-        out = out.filter(F.coalesce(F.expr(condition), F.lit(False)))
+        out = out.filter(F.expr(condition))
     if date_column:
         day = F.to_date(F.col(date_column))
         if start:

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlift.functions.joins import broadcast_if_small
 
 
 def distinct_keys(df: DataFrame, column: str, name: str = "_key") -> DataFrame:
@@ -81,14 +80,12 @@ def map_product_codes(accounts: DataFrame, lookup: DataFrame, as_of: str | dt.da
 
     Rows sharing the latest ``valid_from`` are broken by the greatest product,
     then version, so the choice never depends on row order.  The lookup is
-    reduced to one winner per code before the join; it is broadcast only when
-    a row count proves it small.
+    reduced to one winner per code before the join.
     """
     valid = lookup.filter(F.col("valid_from") <= F.lit(str(as_of)).cast("date"))
     winners = valid.groupBy(F.col("legacy_product_code").alias("_code")).agg(
         F.max(F.struct("valid_from", "product", "smart_contract_version_id")).alias("_w")
     )
-    winners = broadcast_if_small(winners)
     joined = accounts.join(winners, accounts["legacy_product_code"] == winners["_code"], "left")
     return joined.select(
         *[accounts[c] for c in accounts.columns],

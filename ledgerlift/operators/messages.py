@@ -198,21 +198,29 @@ def posting_instruction(df: DataFrame) -> Column:
     )
 
 
-def posting_request(df: DataFrame, run_id: str, attempt: int) -> Column:
-    """The posting request JSON of one transfer; absent instruction kinds are omitted."""
+def _instant(day: Column) -> Column:
+    """A valid day as the ISO instant of its start in UTC; other text as it is."""
+    return F.coalesce(F.date_format(strict_date(day), "yyyy-MM-dd'T'00:00:00'Z'"), day)
+
+
+def posting_request(df: DataFrame, run_id: str, attempt: int, run_date: str) -> Column:
+    """The posting request JSON of one transfer; absent instruction kinds are omitted.
+
+    Times are ISO instants; a transfer without an insert time was inserted on ``run_date``.
+    """
     batch = F.struct(
         F.col("client_id").alias("client_id"),
         F.col("client_batch_id").alias("client_batch_id"),
         F.array(posting_instruction(df)).alias("posting_instructions"),
         F.from_json(F.col("batch_details"), T.MapType(T.StringType(), T.StringType())).alias("batch_details"),
-        F.col("value_timestamp").alias("value_timestamp"),
-        F.col("booking_timestamp").alias("booking_timestamp"),
+        _instant(F.col("value_timestamp")).alias("value_timestamp"),
+        _instant(F.col("booking_timestamp")).alias("booking_timestamp"),
     )
     return F.to_json(
         F.struct(
             stable_uuid(F.lit(run_id), F.lit(attempt), F.col("transaction_id"), F.col("client_transaction_id")).alias("request_id"),
             batch.alias("posting_instruction_batch"),
-            F.col("source_insert_timestamp").alias("source_insert_timestamp"),
+            _instant(F.coalesce("source_insert_timestamp", F.lit(run_date))).alias("source_insert_timestamp"),
             F.col("account_sequence_number").alias("account_sequence_number"),
             F.col("target_account_id").alias("target_account_id"),
         )
@@ -229,7 +237,7 @@ def route_transfers(df: DataFrame) -> DataFrame:
     return df.withColumn("route", route).withColumn("reason", reason)
 
 
-def posting_messages(transfers: DataFrame, run_id: str, attempt: int = 1) -> tuple[DataFrame, DataFrame]:
+def posting_messages(transfers: DataFrame, run_id: str, run_date: str, attempt: int = 1) -> tuple[DataFrame, DataFrame]:
     """(sent, rejected) posting requests of eligible transfers.
 
     Sent rows carry the key (account), kind, absolute amount, numeric
@@ -247,7 +255,7 @@ def posting_messages(transfers: DataFrame, run_id: str, attempt: int = 1) -> tup
     # Both outputs read one materialisation of the tagged transfers, so the
     # upstream selection runs once and a lost executor cannot split them.
     tagged = transfers.withColumns(
-        {"_reason": reason, "_kind": kind, "_amount": amount, "_seq": seq, "_value": posting_request(transfers, run_id, attempt)}
+        {"_reason": reason, "_kind": kind, "_amount": amount, "_seq": seq, "_value": posting_request(transfers, run_id, attempt, run_date)}
     ).checkpoint(eager=True)
     rejected = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").drop(
         "_kind", "_amount", "_seq", "_value"

@@ -13,44 +13,40 @@ summary is bounded by the partition count, so it is safe to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 
-def _local_numbers(batches):
-    """Per partition: running number of each row inside its run of equal keys."""
-    last_key = None
-    carry = 0
-    row = 0
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            yield pdf.assign(_local=pd.Series(dtype="int64"), _row=pd.Series(dtype="int64"))
+def _local_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append to each row its number inside its run of equal keys, and in the partition.
+
+    All other columns pass through untouched.
+    """
+    last_key, carry, row = None, 0, 0
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
             continue
-        keys = pdf["_rk"].to_numpy(dtype=object)
-        starts = np.empty(n, dtype=bool)
-        starts[0] = keys[0] != last_key
-        if n > 1:
-            starts[1:] = keys[1:] != keys[:-1]
+        keys = batch.column("_rk")
+        starts = np.ones(n, dtype=bool)
+        starts[0] = keys[0].as_py() != last_key
+        starts[1:] = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
         idx = np.arange(n)
         run_start = np.maximum.accumulate(np.where(starts, idx, 0))
         local = idx - run_start + 1
         if not starts[0]:
-            first_run = run_start == 0
-            local = np.where(first_run, local + carry, local)
-        last_key = keys[-1]
-        carry = int(local[-1])
-        out = pdf.assign(_local=local.astype("int64"), _row=(idx + row).astype("int64"))
+            local = np.where(run_start == 0, local + carry, local)
+        last_key, carry = keys[-1].as_py(), int(local[-1])
+        yield batch.append_column("_local", pa.array(local)).append_column("_row", pa.array(idx + row))
         row += n
-        yield out
 
 
-# Target bytes of one range partition, and an upper bound on their number.
+# Target bytes of one range partition.
 RANGE_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 100_000
 
 
 def range_partitions(df: DataFrame) -> int:
@@ -70,7 +66,7 @@ def range_partitions(df: DataFrame) -> int:
         size = int(str(leaves.apply(i).stats().sizeInBytes()))
         if size < unknown:
             total += size
-    return min(max(base, -(-total // RANGE_PARTITION_BYTES)), MAX_RANGE_PARTITIONS)
+    return max(base, -(-total // RANGE_PARTITION_BYTES))
 
 
 def rank_within(
@@ -100,7 +96,7 @@ def rank_within(
         ranged.schema.fields
         + [T.StructField("_local", T.LongType(), False), T.StructField("_row", T.LongType(), False)]
     )
-    numbered = ranged.mapInPandas(_local_numbers, schema).checkpoint(eager=True)
+    numbered = ranged.mapInArrow(_local_numbers, schema).checkpoint(eager=True)
 
     summary = numbered.groupBy("_pid").agg(
         F.min_by("_rk", "_row").alias("first"),

@@ -100,7 +100,7 @@ def legs(spec: LegSpec, target: Column, denomination: Column, internal: Column |
     internal = internal if internal is not None else F.lit(BRANCH_INTERNAL_ACCOUNT)
     d = F.col("default_balance").try_cast(MONEY_DECIMAL)
     subs = [(b, F.col(b.column).try_cast(MONEY_DECIMAL)) for b in spec.balances]
-    total = sum((v for _, v in subs), F.lit(0).cast(MONEY_DECIMAL)).cast(MONEY_DECIMAL)
+    total = _contra_total(spec)
     items = [
         F.when(d != 0, _leg(s * d > 0, d, denom, target, F.lit("DEFAULT"))),
         F.when(d != 0, _leg(~(s * d > 0), d, denom, internal, F.lit("DEFAULT"))),
@@ -122,11 +122,28 @@ def balance_columns(spec: LegSpec) -> list[str]:
     return ["default_balance"] + [b.column for b in spec.balances] + [t.column for t in spec.trackers]
 
 
-def null_balance_reason(spec: LegSpec) -> Column:
-    """Reason text naming the NULL balances of a row, or NULL when none."""
-    cols = balance_columns(spec)
-    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
-    return F.when(F.size(missing) > 0, F.concat(F.lit("null balance: "), F.array_join(missing, ", ")))
+def _contra_total(spec: LegSpec) -> Column:
+    """Sum of the sub-balances; NULL if it, or one of them, doesn't fit."""
+    wide = T.DecimalType(38, 4)
+    subs = [F.col(b.column).try_cast(MONEY_DECIMAL).cast(wide) for b in spec.balances]
+    return sum(subs, F.lit(0).cast(wide)).try_cast(MONEY_DECIMAL)
+
+
+def unusable_balance_reason(spec: LegSpec) -> Column:
+    """Why a row can't be posted: NULL balances, or ones that are no amount or too large; else NULL.
+
+    Posting the rest of such a row would leave its legs unbalanced.
+    """
+
+    def named(text: str, test) -> Column:
+        found = F.array_compact(F.array(*[F.when(test(F.col(c)), F.lit(c)) for c in balance_columns(spec)]))
+        return F.when(F.size(found) > 0, F.concat(F.lit(text), F.array_join(found, ", ")))
+
+    return F.coalesce(
+        named("null balance: ", lambda c: c.isNull()),
+        named("balance is no amount: ", lambda c: c.try_cast(MONEY_DECIMAL).isNull()),
+        F.when(_contra_total(spec).isNull(), F.lit("sum of balances is too large")),
+    )
 
 
 def batch_details(run_id: str, target: Column) -> Column:
@@ -145,7 +162,7 @@ def stage_postings(batches: DataFrame, balances: DataFrame, spec: LegSpec, run_i
     b = batches.filter(F.col("client_transaction_id").isNotNull() & F.col("target_account_id").isNotNull())
     joined = b.join(balances, b["id"] == balances["posting_instruction_batch_id"], "inner")
     target = F.col("target_account_id")
-    reason = null_balance_reason(spec)
+    reason = unusable_balance_reason(spec)
     return joined.select(
         "client_id",
         "client_batch_id",
@@ -189,7 +206,7 @@ def explode_legs(balances: DataFrame, spec: LegSpec, key: str = "posting_instruc
     The target is the label 'target'; the default balance's counter leg is
     the branch internal account.
     """
-    complete = balances.filter(null_balance_reason(spec).isNull())
+    complete = balances.filter(unusable_balance_reason(spec).isNull())
     arr = legs(spec, F.lit(TARGET), F.lit(None).cast("string"))
     return complete.select(key, F.posexplode(arr).alias("leg_no", "leg")).select(
         key,
@@ -211,8 +228,9 @@ CA_LEGS = LegSpec(
         Balance("utlised_overdraft", "UTILISED_OVERDRAFT"),
     ),
 )
-# Savings sub-balances, then the rate tracker (a lone contra leg) and the
-# application-date tracker (a leg and its contra).
+# Savings sub-balances, then the rate tracker and the application-date tracker
+# (a leg and its contra).  The rate is a setting, not money: the core takes its
+# single leg without a counterpart, so that asset doesn't balance.
 SA_LEGS = LegSpec(
     sign=1,
     balances=tuple(

@@ -89,25 +89,29 @@ def resource_run_id(resource: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as JSON and is an object."""
-    return F.try_parse_json(value).isNotNull() & F.ltrim(value).startswith("{")
+    """True when the text is exactly one JSON object.
+
+    In brackets the text must parse as an array with that object as its only
+    element, which rules out anything before or after it.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    elements = F.try_variant_get(array, "$", "array<variant>")
+    is_object = F.schema_of_variant(F.get(elements, F.lit(0))).startswith("OBJECT")
+    return F.coalesce((F.size(elements) == 1) & is_object, F.lit(False))
 
 
 def parse(replies: DataFrame) -> DataFrame:
     """Add ``body`` (parsed value), ``event_type`` and ``parsable``.
 
-    Each value is parsed once.  The parser flags anything that is not a JSON
-    object in ``_corrupt_record``; only those rare rows are checked again, so
-    an object with one ill-typed field still counts as parsable.
+    The reader of the body is lenient about what surrounds or quotes an object,
+    so whether the value is one is decided apart from it.  An object with an
+    ill-typed field counts as parsable.
     """
     mapping = F.create_map(*[x for kv in TOPIC_EVENT_TYPES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     parsed = replies.withColumns(
         {"event_type": mapping[F.col("topic")], "body": F.from_json(F.col("value"), REPLY_BODY_SCHEMA, PARSE_OPTIONS)}
     )
-    clean = F.col("body").isNotNull() & F.col("body._corrupt_record").isNull()
-    return parsed.withColumn(
-        "parsable", F.when(clean, F.lit(True)).otherwise(F.coalesce(is_json_object(F.col("value")), F.lit(False)))
-    )
+    return parsed.withColumn("parsable", is_json_object(F.col("value")))
 
 
 def classify(parsed: DataFrame) -> DataFrame:
@@ -281,6 +285,7 @@ def account_reconciliation(opened: DataFrame) -> DataFrame:
         F.col("status").alias("migration_status"),
         F.col("_migration_timestamp").alias("migration_timestamp"),
         F.current_timestamp().alias("reconciliation_timestamp"),
+        "_arrival",
     )
 
 
@@ -346,6 +351,7 @@ def posting_reconciliation(accepted: DataFrame) -> DataFrame:
         F.lit("POSTING_INSTRUCTION_BATCH_STATUS_ACCEPTED").alias("migration_status"),
         F.current_timestamp().alias("migration_timestamp"),
         F.current_timestamp().alias("reconciliation_timestamp"),
+        "_arrival",
     )
 
 

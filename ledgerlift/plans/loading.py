@@ -20,6 +20,7 @@ from ledgerlift.sinks.layers import Layers
 from ledgerlift.sources.tables import read_table
 
 RUN_ID = "mig-0302-7f3a"
+RUN_DATE = "2026-03-02"
 CUSTOMER_BATCH = 200
 ACCOUNT_BATCH = 50
 RUN_DATE = "2026-03-02"
@@ -117,7 +118,7 @@ def eligible_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def posting_load_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One posting request per eligible transfer, ranked per account; rejects stored."""
     layers = Layers.fresh(spark, "posting_load_messages")
-    sent, rejected = M.posting_messages(eligible_transfers(spark, folder), RUN_ID)
+    sent, rejected = M.posting_messages(eligible_transfers(spark, folder), RUN_ID, RUN_DATE)
     layers.replace(rejected, "control", "posting_rejects")
     return publish(layers, sent, "posting_requests")
 

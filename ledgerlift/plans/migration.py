@@ -40,9 +40,7 @@ def store_staged_accounts(layers: Layers, staged: DataFrame, product: str) -> Da
     The table is partitioned by product and written with dynamic partition
     overwrite, so rerunning one product never touches the others.
     """
-    spark = layers.spark
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    layers.replace(staged.withColumn("product", F.lit(product)), "staging", "account", partition_by=("product",))
+    layers.replace(staged.withColumn("product", F.lit(product)), "staging", "account", partition_by=("product",), keep_others=True)
     return layers.read("staging", "account").filter(F.col("product") == product).drop("product")
 
 
@@ -257,6 +255,8 @@ def stage_product_accounts(
     spec = ACC.PRODUCTS[product]
     layers = layers or Layers.fresh(spark, f"stage_account_{product.lower()}")
     layers.replace(ACC.decimal_overflows(params, spec), "control", f"decimal_overflow_{product.lower()}")
+    rejects = ACC.without_children(accounts, params, children, spec)
+    layers.replace(rejects, "control", f"account_rejects_{product.lower()}")
     return store_staged_accounts(layers, ACC.stage_accounts(accounts, params, children, spec), product)
 
 

@@ -26,9 +26,14 @@ class Layers:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def replace(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Overwrite a table and return it as stored."""
-        return self._write(df, layer, table, "overwrite", partition_by)
+    def replace(
+        self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = (), keep_others: bool = False
+    ) -> DataFrame:
+        """Overwrite a table and return it as stored.
+
+        With ``keep_others`` only the partitions that ``df`` has rows for are replaced.
+        """
+        return self._write(df, layer, table, "overwrite", partition_by, "dynamic" if keep_others else "static")
 
     def append(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append rows to a table and return the whole table as stored."""
@@ -37,8 +42,8 @@ class Layers:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
-    def _write(self, df: DataFrame, layer: str, table: str, mode: str, partition_by: Sequence[str]) -> DataFrame:
-        w = df.write.mode(mode)
+    def _write(self, df: DataFrame, layer: str, table: str, mode: str, partition_by: Sequence[str], overwrite: str = "static") -> DataFrame:
+        w = df.write.mode(mode).option("partitionOverwriteMode", overwrite)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(layer, table))

@@ -15,9 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
-
-def _dynamic_overwrite(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+# Keeps all that a timestamp holds; the default text stops at milliseconds.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def history_snapshot(df: DataFrame, path: str, run_id: str, run_column: str = "snapshot_run") -> DataFrame:
@@ -27,8 +26,7 @@ def history_snapshot(df: DataFrame, path: str, run_id: str, run_column: str = "s
     partitions of other runs are untouched.  The first run creates the table.
     """
     spark = df.sparkSession
-    _dynamic_overwrite(spark)
-    df.withColumn(run_column, F.lit(run_id)).write.mode("overwrite").partitionBy(run_column).parquet(path)
+    df.withColumn(run_column, F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(run_column).parquet(path)
     return spark.read.parquet(path).filter(F.col(run_column) == run_id)
 
 
@@ -38,11 +36,10 @@ def land_partitioned(df: DataFrame, path: str, cob_date: str, source_system: str
     Rerunning replaces only this partition.  Returns the partition as read back.
     """
     spark = df.sparkSession
-    _dynamic_overwrite(spark)
     tagged = df.withColumns(
         {"cob_date": F.lit(cob_date).cast("date"), "source_system": F.lit(source_system), "entity": F.lit(entity)}
     )
-    tagged.write.mode("overwrite").partitionBy("cob_date", "source_system", "entity").parquet(path)
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cob_date", "source_system", "entity").parquet(path)
     back = spark.read.parquet(path)
     return back.filter(
         (F.col("cob_date") == F.lit(cob_date).cast("date"))
@@ -124,7 +121,8 @@ def manifest(df: DataFrame, table_name: str) -> DataFrame:
     a decimal: the sum ignores row order and partitioning, counts repeated
     rows each time, and changes when any value changes.
     """
-    row_text = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    exact = {"ignoreNullFields": "false", "timestampFormat": MICROSECONDS + "XXX", "timestampNTZFormat": MICROSECONDS}
+    row_text = F.to_json(F.struct(*[F.col(c) for c in df.columns]), exact)
     prefix = F.conv(F.substring(F.sha2(row_text, 256), 1, 15), 16, 10).cast(T.DecimalType(20, 0))
     return df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(prefix).cast(T.DecimalType(38, 0)).alias("checksum")).select(
         F.lit(table_name).alias("table_name"), "row_count", F.coalesce("checksum", F.lit(0).cast(T.DecimalType(38, 0))).alias("checksum")

@@ -65,7 +65,7 @@ def test_account_messages_send_each_pending_account_once(spark, mid_folder):
 def test_posting_messages_rank_per_account_and_account_for_every_row(spark, mid_folder):
     sent = loading.posting_load_messages(spark, mid_folder)
     eligible = loading.eligible_transfers(spark, mid_folder).count()
-    _, rejected = M.posting_messages(loading.eligible_transfers(spark, mid_folder), "mig-0302-7f3a")
+    _, rejected = M.posting_messages(loading.eligible_transfers(spark, mid_folder), "mig-0302-7f3a", "2026-03-02")
     rows = sent.collect()
     assert len(rows) + rejected.count() == eligible
     by_key: dict[str, list] = {}
