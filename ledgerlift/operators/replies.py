@@ -276,6 +276,14 @@ def accounts_opened(events: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation_rows(outcomes: DataFrame, batch_column: str = "resource_batch_id") -> DataFrame:
+    """Outcome rows in the layout of the reconciliation tables, with their arrival time."""
+    return outcomes.select(
+        "id", "global_reconciliator_id", batch_column, "migration_status",
+        "migration_timestamp", "reconciliation_timestamp", F.col("_arrival").alias("arrival_timestamp"),
+    )
+
+
 def account_reconciliation(opened: DataFrame) -> DataFrame:
     """The reconciliation_account side output of opened accounts."""
     return opened.select(

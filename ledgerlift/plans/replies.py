@@ -8,6 +8,8 @@ per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlift.operators import reconcile as R
@@ -33,7 +35,7 @@ def parsed_outcome_events(spark: SparkSession, folder: str) -> DataFrame:
     Without this each branch (every outcome route) would scan and parse the
     replies again; the checkpoint also pins the parse against executor loss.
     """
-    return _events(spark, folder).checkpoint(eager=True)
+    return _events(spark, folder).drop("key", "value").checkpoint(eager=True)
 
 
 def classify_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,59 +55,94 @@ def filter_terminal_events(spark: SparkSession, folder: str) -> DataFrame:
     return c.filter(E.terminal_event()).select(*E.CLASSIFIED_COLUMNS)
 
 
+def _recorded(
+    spark: SparkSession, job: str, rows: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Store a job's rows, add them to the run's shared ``tables`` and return them.
+
+    A shared table keeps each job's rows in a partition of their own, so jobs
+    add to one another's rows and a rerun replaces its own.
+    """
+    stored = Layers.fresh(spark, job).replace(rows, "replies", job)
+    run = Layers.of_run(spark, RUN_ID)
+    for table, of in tables.items():
+        frame = of(stored).withColumn("recorded_by", F.lit(job))
+        run.replace(frame, "replies", table, partition_by=("recorded_by",), keep_others=True)
+    return E.public(stored)
+
+
+# Outcomes of resources go to the reconciliation table of their type.
+RESOURCE_TABLES = {
+    "reconciliation_customer": lambda rows: E.reconciliation_rows(rows.filter("resource_type = 'CUSTOMER_RESOURCE'")),
+    "reconciliation_account": lambda rows: E.reconciliation_rows(rows.filter("resource_type = 'ACCOUNT_RESOURCE'")),
+}
+POSTING_TABLES = {
+    "reconciliation_posting_instruction_batch": lambda rows: E.reconciliation_rows(rows, "client_batch_id"),
+}
+
+
 def customers_loaded(spark: SparkSession, folder: str) -> DataFrame:
     """Customers the core reports as loaded; master rows stored alongside."""
-    layers = Layers.fresh(spark, "customers_loaded")
-    loaded = layers.replace(E.customers_loaded(_events(spark, folder)), "replies", "customers_loaded")
-    layers.append(E.public(loaded), "replies", "reconciliation_customer")
-    layers.append(E.master_customers(loaded), "replies", "master_customer")
-    return E.public(loaded)
+    tables = {"reconciliation_customer": E.reconciliation_rows, "master_customer": E.master_customers}
+    return _recorded(spark, "customers_loaded", E.customers_loaded(_events(spark, folder)), tables)
 
 
 def resources_failed(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and accounts the core failed to load."""
-    return E.public(E.resources_failed(_events(spark, folder)))
+    return _recorded(spark, "resources_failed", E.resources_failed(_events(spark, folder)), RESOURCE_TABLES)
 
 
 def batches_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """One row per identified resource of a rejected resource batch."""
-    return E.public(E.batches_rejected(_events(spark, folder)))
+    return _recorded(spark, "batches_rejected", E.batches_rejected(_events(spark, folder)), RESOURCE_TABLES)
 
 
 def accounts_opened(spark: SparkSession, folder: str) -> DataFrame:
     """Master account rows of accounts the core reports open."""
-    return E.public(E.accounts_opened(_events(spark, folder)))
+    tables = {
+        "master_account": E.public,
+        "reconciliation_account": lambda rows: E.reconciliation_rows(E.account_reconciliation(rows)),
+    }
+    return _recorded(spark, "accounts_opened", E.accounts_opened(_events(spark, folder)), tables)
 
 
 def resources_dead_lettered(spark: SparkSession, folder: str) -> DataFrame:
     """Every resource of a dead-lettered resource batch, as failed."""
-    return E.public(E.resources_dead_lettered(_events(spark, folder)))
+    return _recorded(spark, "resources_dead_lettered", E.resources_dead_lettered(_events(spark, folder)), RESOURCE_TABLES)
 
 
 def postings_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """Master posting rows of accepted posting batches."""
-    return E.public(E.postings_accepted(_events(spark, folder)))
+    tables = {
+        "master_posting_instruction_batch": E.public,
+        "reconciliation_posting_instruction_batch": lambda rows: E.reconciliation_rows(
+            E.posting_reconciliation(rows), "client_batch_id"
+        ),
+    }
+    return _recorded(spark, "postings_accepted", E.postings_accepted(_events(spark, folder)), tables)
 
 
 def postings_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """Posting batches the core did not accept, with the reason in one text."""
-    return E.public(E.postings_rejected(_events(spark, folder)))
+    return _recorded(spark, "postings_rejected", E.postings_rejected(_events(spark, folder)), POSTING_TABLES)
 
 
 def postings_dead_lettered(spark: SparkSession, folder: str) -> DataFrame:
     """Dead-lettered posting requests, as failed."""
-    return E.public(E.postings_dead_lettered(_events(spark, folder)))
+    return _recorded(spark, "postings_dead_lettered", E.postings_dead_lettered(_events(spark, folder)), POSTING_TABLES)
 
 
 def account_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Master balance rows of migrated balance events."""
     c = E.classify(E.parse(read_table(spark, folder, "reply_event")))
-    return E.public(E.account_balances(c.filter(E.migration_event(c))))
+    balances = E.account_balances(c.filter(E.migration_event(c)))
+    return _recorded(spark, "account_balances", balances, {"master_account_balance": E.public})
 
 
 def reply_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Replies that cannot be parsed or routed, kept instead of stopping."""
-    return E.rejects(E.parse(read_table(spark, folder, "reply_event")))
+    rejects = E.rejects(E.parse(read_table(spark, folder, "reply_event")))
+    return _recorded(spark, "reply_rejects", rejects, {"reply_rejects": E.public})
 
 
 def idle_markers(spark: SparkSession, folder: str) -> DataFrame:

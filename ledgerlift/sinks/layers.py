@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.session import run_folder
+from ledgerlift.session import checkpoint_root, run_folder
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,11 @@ class Layers:
     def fresh(cls, spark: SparkSession, job: str) -> "Layers":
         return cls(spark, run_folder(spark, job))
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, run_id: str) -> "Layers":
+        """The tables that all jobs of a migration run share."""
+        return cls(spark, f"{checkpoint_root(spark)}/ledgerlift/run-{run_id}")
+
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
