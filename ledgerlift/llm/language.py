@@ -153,7 +153,8 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text
     share = F.pmod("pick", F.lit(1_000_003)) * F.col("n") < F.lit(1_000_003 * 4 * SAMPLE_DOCUMENTS)
     start = F.pmod(F.shiftright("pick", 20), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)).cast("int") + 1
     sample = (
-        rows.join(counts, "label")
+        # One row for each language, of which the model holds far more; texts stay where they are.
+        rows.join(F.broadcast(counts), "label")
         .filter(share)
         .select("label", "pick", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("piece"))
         .filter(F.col("piece").rlike(r"\p{L}"))
