@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlift.llm import decontamination, language, mixing, near_duplicates, neighbours, secrets, token_files, warc
+from ledgerlift.llm import decontamination, language, licences, mixing, near_duplicates, neighbours, secrets, token_files, warc
 from ledgerlift.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +27,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), width=2, percent=80)
 
 
+def carried_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents carry, as a text, a header or a one-line notice."""
+    return licences.find_licences(read_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of those with a label.
 
