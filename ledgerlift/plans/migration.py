@@ -114,16 +114,20 @@ def balances_to_legs(spark: SparkSession, folder: str) -> DataFrame:
     return PST.explode_legs(read_table(spark, folder, "balances_ca"), PST.CA_LEGS)
 
 
-def promote_posting(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged postings promoted with their instruction documents."""
-    layers = Layers.fresh(spark, "promote_posting")
-    staged = staged_current_postings(spark, folder).filter(F.col("legs").isNotNull()).select(*POSTING_COLUMNS)
+def promote_postings(layers: Layers, staged: DataFrame, run_id: str = RUN_ID) -> DataFrame:
+    """Replace the migration batch table with the staged postings that are complete."""
     evaluated = Q.evaluate(dedupe_rows(staged), Q.POSTING_RULES)
     columns = [
         "client_id", "client_batch_id", "target_account_id", "batch_details",
         PST.instruction_document(F.col("legs"), F.col("client_transaction_id"), F.col("target_account_id")).alias("posting_instruction"),
     ]
-    return promote(layers, evaluated, "aux_posting_instruction_batch", columns, F.col("client_transaction_id"), "posting", RUN_ID)
+    return promote(layers, evaluated, "aux_posting_instruction_batch", columns, F.col("client_transaction_id"), "posting", run_id)
+
+
+def promote_posting(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged postings promoted with their instruction documents."""
+    staged = staged_current_postings(spark, folder).filter(F.col("legs").isNotNull()).select(*POSTING_COLUMNS)
+    return promote_postings(Layers.fresh(spark, "promote_posting"), staged)
 
 
 _CA_PARAMETER_DOC = """json_object(

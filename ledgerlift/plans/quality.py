@@ -163,7 +163,9 @@ def promote(layers: Layers, evaluated: DataFrame, table: str, columns: list, aud
     stored = layers.replace(evaluated, "control", f"{entity}_evaluation")
     promoted = Q.gate(stored).select(*columns)
     out = layers.replace(promoted, "migration", table) if mode == "replace" else layers.append(promoted, "migration", table)
-    layers.append(Q.audit(stored, audit_id, run_id, entity), "control", "dq_fails")
+    # A rerun replaces the audit rows of its run and entity.
+    audit = Q.audit(stored, audit_id, run_id, entity)
+    layers.replace(audit, "control", "dq_fails", partition_by=("global_migration_id", "entity"), keep_others=True)
     return out
 
 
