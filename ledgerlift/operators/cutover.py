@@ -29,32 +29,31 @@ def quarantine(df: DataFrame, currencies: Sequence[str] = ALLOWED_CURRENCIES) ->
     )
 
 
-def three_way(
-    legacy: DataFrame, core: DataFrame, warehouse: DataFrame, key: str, day: str, threshold: float
-) -> DataFrame:
-    """Per day: rows per side, keys present on all three, match ratio and verdict.
-
-    Each side is (key, day).  The sides are tagged and unioned, counted per
-    (day, key) with partial aggregation, then summarised per day, so no side
-    is ever joined to another and a hot key cannot multiply rows.
-    """
-    def tag(df: DataFrame, side: int) -> DataFrame:
-        return df.select(F.col(key).alias("key"), F.col(day).alias("day"), F.lit(side).alias("side"))
+def three_way(legacy: DataFrame, core: DataFrame, warehouse: DataFrame, threshold: float) -> DataFrame:
+    """Per day and entity: keys on each side, legacy keys that both others hold, and the verdict.
 
-    tagged = tag(legacy, 1).unionByName(tag(core, 2)).unionByName(tag(warehouse, 3))
-    per_key = tagged.groupBy("day", "key").agg(
-        F.count_if(F.col("side") == 1).alias("l"), F.count_if(F.col("side") == 2).alias("c"), F.count_if(F.col("side") == 3).alias("w")
+    Every side has ``entity`` and ``key``, the warehouse also ``day``, as it is
+    archived daily.  Rows without a key don't count and repeated keys count
+    once.  The sides are tagged and grouped by key, so none is joined to another.
+    """
+    def tag(df: DataFrame, side: str) -> DataFrame:
+        day = F.col("day") if side == "warehouse" else F.lit(None).cast(warehouse.schema["day"].dataType)
+        return df.filter(F.col("key").isNotNull()).select("entity", "key", F.lit(side).alias("side"), day.alias("day"))
+
+    tagged = tag(legacy, "legacy").unionByName(tag(core, "core")).unionByName(tag(warehouse, "warehouse"))
+    keys = tagged.groupBy("entity", "key").agg(
+        F.bool_or(F.col("side") == "legacy").alias("in_legacy"),
+        F.bool_or(F.col("side") == "core").alias("in_core"),
+        F.collect_set("day").alias("days"),
     )
-    per_day = per_key.groupBy("day").agg(
-        F.sum("l").alias("legacy_rows"),
-        F.sum("c").alias("core_rows"),
-        F.sum("w").alias("warehouse_rows"),
-        F.count_if(F.col("l") > 0).alias("legacy_keys"),
-        F.count_if((F.col("l") > 0) & (F.col("c") > 0) & (F.col("w") > 0)).alias("matched_keys"),
+    totals = keys.groupBy("entity").agg(F.count_if("in_legacy").alias("legacy_keys"), F.count_if("in_core").alias("core_keys"))
+    held = keys.select("entity", "in_legacy", "in_core", F.explode("days").alias("day"))
+    per_day = held.groupBy("day", "entity").agg(
+        F.count("*").alias("warehouse_keys"), F.count_if(F.col("in_legacy") & F.col("in_core")).alias("matched_keys")
     )
     ratio: Column = F.when(F.col("legacy_keys") > 0, F.col("matched_keys") / F.col("legacy_keys")).otherwise(F.lit(0.0))
-    return per_day.select(
-        "day", "legacy_rows", "core_rows", "warehouse_rows", "legacy_keys", "matched_keys",
+    return per_day.join(totals, "entity").select(
+        "day", "entity", "legacy_keys", "core_keys", "warehouse_keys", "matched_keys",
         ratio.alias("match_ratio"),
         F.when(ratio >= threshold, "go").otherwise("no-go").alias("verdict"),
     )

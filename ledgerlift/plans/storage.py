@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlift.operators import cutover as CUT
-from ledgerlift.plans.migration import promoted_accounts, staged_current_accounts
 from ledgerlift.session import run_folder
 from ledgerlift.sinks import tables as TB
 from ledgerlift.sinks.files import write_parquet
@@ -63,20 +62,14 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cutover_three_way(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily go/no-go: legacy accounts, core accounts and the migrated account table.
-
-    Accounts are compared by their legacy id on the UTC day they opened.
-    The warehouse side is the migration layer's account table, built here by
-    the promotion jobs from the same extracts.
-    """
-    legacy = read_table(spark, folder, "legacy_account").select("id", F.to_date("source_open_timestamp").alias("day"))
-    core = read_table(spark, folder, "core_account").select(
-        F.col("alias").alias("id"), F.to_date("source_open_timestamp").alias("day")
-    )
-    warehouse = promoted_accounts(staged_current_accounts(spark, folder)).select(
-        "id", F.to_date(F.col("source_open_timestamp")).alias("day")
-    )
-    return CUT.three_way(legacy, core, warehouse, "id", "day", CUTOVER_THRESHOLD)
+    """Daily go/no-go of customers and accounts: legacy system, core and the warehouse's daily snapshot."""
+    def keys(entity: str, table: str, key: str) -> DataFrame:
+        return read_table(spark, folder, table).select(F.lit(entity).alias("entity"), F.col(key).alias("key"))
+
+    legacy = keys("customer", "legacy_customer", "id").unionByName(keys("account", "legacy_account", "id"))
+    core = keys("customer", "core_customer", "external_customer_id").unionByName(keys("account", "core_account", "alias"))
+    warehouse = read_table(spark, folder, "warehouse_snapshot").withColumnRenamed("snapshot_day", "day")
+    return CUT.three_way(legacy, core, warehouse, CUTOVER_THRESHOLD)
 
 
 CORE_ACCOUNT_HISTORY_SQL = "SELECT *, 'mig-0302-7f3a' AS snapshot_run FROM core_account"

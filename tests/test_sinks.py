@@ -68,9 +68,12 @@ def test_manifest_ignores_order_counts_repeats_and_sees_changes(spark):
 
 
 def test_three_way_verdict(spark):
-    legacy = spark.createDataFrame([("a", "d1"), ("b", "d1"), ("c", "d2")], "id string, day string")
-    core = spark.createDataFrame([("a", "d1"), ("c", "d2")], "id string, day string")
-    wh = spark.createDataFrame([("a", "d1"), ("b", "d1"), ("c", "d2")], "id string, day string")
-    rows = {r["day"]: r for r in CUT.three_way(legacy, core, wh, "id", "day", 0.9).collect()}
-    assert rows["d1"]["matched_keys"] == 1 and rows["d1"]["verdict"] == "no-go"
-    assert rows["d2"]["match_ratio"] == 1.0 and rows["d2"]["verdict"] == "go"
+    side = lambda keys: spark.createDataFrame([("account", k) for k in keys], "entity string, key string")
+    held = {"d1": ["a", "b", "x", None], "d2": ["a", "a"], "d3": ["x"]}
+    rows = [(d, "account", k) for d, keys in held.items() for k in keys]
+    warehouse = spark.createDataFrame(rows, "day string, entity string, key string")
+    found = {r["day"]: r for r in CUT.three_way(side(["a", "a", "b", None]), side(["a", "b", "y"]), warehouse, 0.9).collect()}
+    assert {d: (r["warehouse_keys"], r["matched_keys"], r["verdict"]) for d, r in found.items()} == {
+        "d1": (3, 2, "go"), "d2": (1, 1, "no-go"), "d3": (1, 0, "no-go")
+    }
+    assert {(r["legacy_keys"], r["core_keys"]) for r in found.values()} == {(2, 3)}
