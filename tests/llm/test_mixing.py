@@ -48,6 +48,20 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(str, got)) == sorted(map(str, mix(docs.repartition(7)).collect()))
 
 
+def test_long_documents_do_not_end_a_source(spark):
+    """Sources made up for the test: in each, documents too long for the target stand among short ones."""
+    rows = [(i, "w " * (900 if i % 10 == 0 else 5 + i % 7), "abc"[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows + [(1000 + i, "w " * 100, "d") for i in range(9)], "doc_id long, text string, source string")
+    for seed in range(3):
+        plan = mix(docs, weights=(40, 3, 1, 1), seed=seed)
+        got = plan.join(docs, "doc_id").groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+        assert len(got) == 4
+        for r in got:
+            # All documents of the last source are equally long: the nearest number of them is taken.
+            assert abs(r["sum(taken)"] - r["max(target)"]) <= (50 if r.source == "d" else 0.01 * r["max(target)"]), r
+        assert mixed(docs, plan).count() == sum(r.copies for r in plan.collect())
+
+
 def test_order_keeps_sources_in_proportion(spark):
     docs = documents(spark).dropDuplicates(["doc_id"])
     plan = mix(docs)
