@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Vectors to learn from, and of these at least so many for each part.
 SAMPLE = 6000
@@ -45,6 +45,12 @@ def vectors(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return place[good], flat[good]
 
 
+def _usable(size: int) -> Column:
+    """Whether ``vector`` is one that ``vectors`` returns."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    return (F.size("vector") == size) & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
+
+
 def _graph(points: np.ndarray, k: int) -> np.ndarray:
     """For each point the ``k`` others with the largest inner product."""
     out = np.empty((len(points), k), np.int64)
@@ -235,8 +241,8 @@ def nearest(
     if not usual:
         return empty
     size, count = usual[0]["size"], usual[0]["n"]
-    share = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) * F.lit(count) < F.lit(1_000_003 * 2 * SAMPLE)
-    sample = rows.filter(share).select("vector").limit(SAMPLE).toArrow()
+    # The least hashes are spread over the whole table, however it is stored, and are the same on every run.
+    sample = rows.filter(_usable(size)).orderBy(F.xxhash64("id", "vector")).select("vector").limit(SAMPLE).toArrow()
     _, points = vectors(sample.column("vector"), size)
     if not len(points):
         return empty

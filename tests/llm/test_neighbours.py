@@ -37,6 +37,20 @@ def test_recall_with_learned_parts(spark, mid_folder, monkeypatch):
     assert all(abs(true[q, i] - s) < 1e-12 for q in got for i, s in got[q] if (q, i) in true)
 
 
+def test_sample_is_spread_over_usable_vectors(spark, monkeypatch):
+    """Vectors made up for the test: unusable ones stored first, then two clusters one after the other."""
+    monkeypatch.setattr(neighbours, "SAMPLE", 40)
+    seen = []
+    monkeypatch.setattr(neighbours, "learn", lambda points, count: seen.append(points) or neighbours.Partitioning(points.shape[1]))
+    odd = [None, [0.0, 0.0], [float("nan"), 1.0], [None, 1.0], [float("-inf"), 1.0]]
+    rows = [(i, odd[i % 5]) for i in range(200)] + [(i, [1.0, i / 400] if i < 300 else [-1.0, i / 400]) for i in range(200, 400)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "vec_id long, embedding array<float>")
+    assert nearest(table, "vec_id % 20 = 0").count() == 10 * 20
+    nearest(table.repartition(3), "vec_id % 20 = 0")
+    assert len(seen[0]) == 40 and 10 <= (seen[0][:, 0] > 0).sum() <= 30
+    assert (seen[0] == seen[1]).all()
+
+
 def test_small_table_is_exact_with_ties_and_odd_vectors(spark, monkeypatch):
     """Vectors made up for the test: copies, opposite, missing, zero, infinite and short ones."""
     monkeypatch.setattr(neighbours, "BLOCK", 7)
