@@ -1,10 +1,10 @@
 """Find licence texts and notices inside documents by comparing word pairs.
 
-A document seldom is a licence; it carries one, as a line of its own or as a
-block of many.  So passages are compared: runs of whole pieces, where a piece
-ends with its line or sentence.  A passage carries a licence if the Dice
-coefficient of its word pairs and those of one of the licence's templates is
-high enough.  That is possible only for passages about as long as the template
+A document seldom is a licence; it carries one, as a block of many lines or
+within a sentence.  So passages are compared: runs of words that begin and end
+with a word pair of the template, as any others are less similar.  A passage
+carries a licence if the Dice coefficient of its word pairs and those of one of
+the licence's templates is high enough.  That is possible only for passages about as long as the template
 and with about as many pairs of the template in them, which leaves few texts to
 compare with few templates.
 """
@@ -97,33 +97,37 @@ class Templates:
         self.least = -(-percent * self.sizes // (200 - percent))
         self.most = (200 - percent) * self.sizes // percent
 
-    def _best(self, k: int, hits: np.ndarray, pairs: np.ndarray, cuts: np.ndarray) -> tuple[float, int, int] | None:
+    def _best(self, k: int, hits: np.ndarray, pairs: np.ndarray) -> tuple[float, int, int] | None:
         """Of one text the passage most like template k, as (score, first word, end), if like enough.
 
-        ``hits`` are the places of the template's pairs, ``pairs`` which they are and
-        ``cuts`` the words at which pieces begin and the last one ends.
+        ``hits`` are the places of the template's pairs and ``pairs`` which they are.
         """
-        n, least, most = self.sizes[k], self.least[k], self.most[k]
-        first = np.searchsorted(hits, cuts)
-        enough = np.searchsorted(hits, cuts[:-1] + most) - first[:-1] >= least
+        n, least, most, counts = self.sizes[k], self.least[k], self.most[k], self.counts[k]
+        enough = np.searchsorted(hits, hits + most) - np.arange(len(hits)) >= least
+        if not enough.any():
+            return None
+        # One more of the template's pairs in front makes a passage more similar, unless the passage
+        # has that pair as often as the template already.
+        order = np.argsort(pairs, kind="stable")
+        later = np.arange(len(hits)) + counts[pairs[order]]
+        same = np.flatnonzero(later < len(hits))
+        same = same[pairs[order[later[same]]] == pairs[order[same]]]
+        spare = np.zeros(len(hits), np.bool_)
+        spare[order[same]] = hits[order[later[same]]] <= hits[order[same]] + most
+        enough[1:] &= (hits[1:] > hits[:-1] + 1) | spare[:-1]
         best = None
-        # A piece without any of the pairs only makes the passage that it begins less similar.
-        for at in np.flatnonzero(enough & (first[1:] > first[:-1])):
-            start = cuts[at]
-            near = slice(first[at], np.searchsorted(hits, start + most))
+        for at in np.flatnonzero(enough):
+            start = hits[at]
+            near = slice(at, np.searchsorted(hits, start + most))
             order = np.argsort(pairs[near], kind="stable")
             ordered = pairs[near][order]
             nth = np.empty(len(order), np.int64)
             nth[order] = np.arange(len(order)) - np.searchsorted(ordered, ordered, "left")
-            common = np.concatenate([[0], np.cumsum(nth < self.counts[k][pairs[near]])])
-            ends = cuts[np.searchsorted(cuts, start + 1 + least) : np.searchsorted(cuts, start + 1 + most, "right")]
-            if not len(ends):
-                continue
-            shared, total = common[np.searchsorted(hits[near], ends - 1)], ends - start - 1 + n
+            shared, total = np.cumsum(nth < counts[pairs[near]]), hits[near] - start + 1 + n
             scores = 2 * shared / total
             top = int(scores.argmax())
             if 200 * shared[top] >= self.percent * total[top] and (best is None or scores[top] > best[0]):
-                best = float(scores[top]), int(start), int(ends[top])
+                best = float(scores[top]), int(start), int(hits[near][top]) + 2
         return best
 
     def matches(self, texts: pa.Array) -> list[tuple[int, str, float, str]]:
@@ -143,7 +147,7 @@ class Templates:
             places, kinds = hits[own], at[own]
             for text in np.flatnonzero(np.bincount(text_of[own], minlength=len(texts)) >= self.least[k]):
                 inside = slice(*np.searchsorted(places, edges[text : text + 2]))
-                best = self._best(k, places[inside], kinds[inside], np.unique(cuts[bounds[text] : bounds[text + 1] + 1]))
+                best = self._best(k, places[inside], kinds[inside])
                 if best:
                     found.setdefault(int(text), []).append((*best, name))
         out = []
@@ -155,7 +159,8 @@ class Templates:
                     taken[name] = score, start, end
             for name, (score, start, end) in sorted(taken.items()):
                 a, b = np.searchsorted(cuts, start, "right") - 1, np.searchsorted(cuts, end, "left")
-                out.append((text, name, score, " ".join(" ".join(pieces[int(a) : int(b)].to_pylist()).split())))
+                passage = " ".join(pieces[int(a) : int(b)].to_pylist()).split()[start - cuts[a] : end - cuts[a]]
+                out.append((text, name, score, " ".join(passage)))
         return out
 
 

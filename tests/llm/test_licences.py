@@ -9,10 +9,8 @@ from collections import Counter
 from ledgerlift.llm.licences import find_licences, known_licences
 
 
-def pieces_of(text):
-    """Words of each line or sentence."""
-    plain = re.sub(r"[.!?](\s|$)", "\n", (text or "").lower())
-    return [re.findall(r"[a-z0-9]+", p) for p in plain.replace("licence", "license").split("\n")]
+def words_of(text):
+    return re.findall(r"[a-z0-9]+", (text or "").lower().replace("licence", "license"))
 
 
 def bag(words):
@@ -20,16 +18,15 @@ def bag(words):
 
 
 def best_score(text, template):
-    pieces = pieces_of(text)
-    wanted = bag(sum(pieces_of(template), []))
+    """The best score of any run of words."""
+    words, wanted = words_of(text), bag(words_of(template))
     best = 0
-    for i in range(len(pieces)):
-        words = []
-        for piece in pieces[i:]:
-            words = words + piece
-            own = bag(words)
-            if own:
-                best = max(best, 2 * (own & wanted).total() / (own.total() + wanted.total()))
+    for i in range(len(words)):
+        own, common = Counter(), 0
+        for n, pair in enumerate(zip(words[i:], words[i + 1 :]), 1):
+            own[pair] += 1
+            common += own[pair] <= wanted[pair]
+            best = max(best, 2 * common / (n + wanted.total()))
     return best
 
 
@@ -72,6 +69,19 @@ def test_known_licences(spark):
     assert {(r.doc_id, r.licence) for r in find_licences(docs).collect()} == {(n, n) for n, _ in rows if n}
 
 
+def test_notices_within_sentences(spark):
+    """Sentences made up for the test."""
+    rows = [
+        ("MIT", "This library is licensed under the MIT License", "licensed under the mit license"),
+        ("Apache-2.0", "The code is licensed under the Apache License, Version 2.0", "licensed under the apache license version 2 0"),
+        ("Apache-2.0", "Copyright 2024 Jane Doe, licensed under the Apache License, Version 2.0", "licensed under the apache license version 2 0"),
+        ("ISC", "One. All of it, released under the ISC License, comes as it is. Two.", "released under the isc license"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t, _) in enumerate(rows)], "doc_id long, text string")
+    found = sorted(find_licences(docs).collect())
+    assert [(r.doc_id, r.licence, r.score, r.passage) for r in found] == [(i, n, 1.0, p) for i, (n, _, p) in enumerate(rows)]
+
+
 def test_empty_and_repeated(spark):
     docs = spark.createDataFrame([(None, "Released under the MIT License.")] * 2, "doc_id long, text string")
     assert [(r.doc_id, r.licence, r.passage) for r in find_licences(docs).collect()] == [(None, "MIT", "released under the mit license")] * 2
