@@ -35,6 +35,7 @@ NAMES = {
     "GPL-2.0": ["GNU General Public License, version 2", "GPL-2.0", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPL-3.0", "GPLv3"],
     "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1", "LGPLv2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
@@ -52,10 +53,13 @@ NOTICES = [
 
 
 def known_licences() -> dict[str, list[str]]:
-    """Templates of common licences: their text or standard header, and one-line notices."""
+    """Templates of common licences: their text or standard header, and one-line notices.
+
+    A text's file is named after its licence, then ``_`` and a word if the licence has another.
+    """
     texts = {name: [notice.format(n) for n in names for notice in NOTICES] for name, names in NAMES.items()}
     for file in resources.files("ledgerlift.llm").joinpath("licence_texts").iterdir():
-        texts[file.name.removesuffix(".txt")].append(file.read_text("utf-8"))
+        texts[file.name.removesuffix(".txt").split("_")[0]].append(file.read_text("utf-8"))
     return texts
 
 

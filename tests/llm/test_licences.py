@@ -69,6 +69,30 @@ def test_known_licences(spark):
     assert {(r.doc_id, r.licence) for r in find_licences(docs).collect()} == {(n, n) for n, _ in rows if n}
 
 
+def test_standard_headers_of_the_gnu_licences(spark):
+    header = """
+        This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2}General
+        Public License as published by the Free Software Foundation{3} either version {4} of the License, or (at your
+        option) any later version. This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+        without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {2}General
+        Public License for more details. You should have received a copy of the GNU {2}General Public License along with
+        this {0}{5}"""
+    web = ". If not, see <https://www.gnu.org/licenses/>."
+    post = "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."
+    rows = [
+        ("GPL-3.0", header.format("program", ":", "", ",", "3", web)),
+        ("AGPL-3.0", header.format("program", ":", "Affero ", ",", "3", web)),
+        ("LGPL-3.0", header.format("program", ":", "Lesser ", ",", "3", web)),
+        ("GPL-2.0", header.format("program", ";", "", ";", "2", web)),
+        ("GPL-2.0", header.format("program", ";", "", ";", "2", post)),
+        ("LGPL-2.1", header.format("library", ";", "Lesser ", ";", "2.1", web)),
+        ("LGPL-2.1", header.format("library", ";", "Lesser ", ";", "2.1", post)),
+    ]
+    docs = spark.createDataFrame([(i, "Some words.\n" + t + "\nimport os") for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.licence, r.score) for r in find_licences(docs).collect())
+    assert found == [(i, name, 1.0) for i, (name, _) in enumerate(rows)]
+
+
 def test_notices_within_sentences(spark):
     """Sentences made up for the test."""
     rows = [
