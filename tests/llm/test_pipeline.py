@@ -9,6 +9,15 @@ import pytest
 import corpus_pipeline
 
 
+def test_repeated_rows_are_kept_once(spark):
+    """Documents made up for the test: one twice, one id with two texts, and a copy under another id."""
+    texts = [" ".join(f"{w}{i}" for i in range(30)) for w in "abc"]
+    rows = [(1, texts[0], "x"), (1, texts[0], "x"), (2, texts[1], "x"), (2, texts[2], "x"), (3, texts[0], "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], *sorted(rows[2:4])]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer")
 def test_stages(spark, odd_folder):
     docs = spark.read.parquet(f"{odd_folder}/documents.parquet")
