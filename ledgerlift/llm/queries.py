@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlift.llm import decontamination, language, licences, mixing, near_duplicates, neighbours, secrets, token_files, warc
+from ledgerlift.llm import (
+    clustering,
+    decontamination,
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    neighbours,
+    resampling,
+    secrets,
+    token_files,
+    toxicity,
+    warc,
+)
 from ledgerlift.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,3 +99,33 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: F.array_contains(basic, s["kind"]))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, how tight the clusters are, and a digest of each centroid."""
+    found, centroids = clustering.cluster(read_table(spark, folder, "embeddings"), clusters=40, rounds=5)
+    digests = [(i, sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = found.agg(F.sum("distance").alias("inertia"))
+    # A row for each centroid.
+    clusters = inertia.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster").join(F.broadcast(whole))
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like the benchmark, and the tenth drawn by that."""
+    drawn = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the other third, on which accuracy can be measured.
+    """
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(documents, labels.filter(~held_out))
+    return toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -77,10 +77,13 @@ def _hash_ranges(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return mix(out)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and the index where each text's words begin (and end)."""
+def word_hashes(texts: pa.Array, in_word: bytes = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and the index where each text's words begin (and end).
+
+    ``in_word`` says for each of the 256 bytes whether words hold it.
+    """
     raw, offsets = text_bytes(texts)
-    in_word = np.frombuffer(raw.translate(IN_WORD), np.bool_)
+    in_word = np.frombuffer(raw.translate(in_word), np.bool_)
     # Position i is an edge if byte i - 1 or byte i cannot continue a word across it.
     edge = np.zeros(len(raw) + 1, np.bool_)
     edge[offsets] = True
