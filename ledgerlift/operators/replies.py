@@ -89,15 +89,14 @@ def resource_run_id(resource: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is exactly one JSON object.
+    """True when the text is exactly one JSON object; one that repeats a key counts.
 
-    In brackets the text must parse as an array with that object as its only
-    element, which rules out anything before or after it.
+    In brackets and followed by a number the text must make an array of two,
+    which rules out anything before or after the object.  Counting the elements
+    builds no values, so it costs little beside parsing the body.
     """
-    array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    elements = F.try_variant_get(array, "$", "array<variant>")
-    is_object = F.schema_of_variant(F.get(elements, F.lit(0))).startswith("OBJECT")
-    return F.coalesce((F.size(elements) == 1) & is_object, F.lit(False))
+    elements = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
+    return F.coalesce(F.ltrim(value, F.lit(" \t\n\r")).startswith("{") & (elements == 2), F.lit(False))
 
 
 def parse(replies: DataFrame) -> DataFrame:

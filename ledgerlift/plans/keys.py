@@ -10,7 +10,7 @@ from ledgerlift.operators import keys as K
 from ledgerlift.operators import nest as N
 from ledgerlift.operators.chain import ChainStep, join_chain as chain
 from ledgerlift.session import run_folder
-from ledgerlift.sinks.files import write_parquet
+from ledgerlift.sinks.files import write_and_read
 from ledgerlift.sources.tables import read_table
 
 BLOCKADE_FIELDS = ("blockade_id", "start", "end", "block_amount")
@@ -57,8 +57,7 @@ def _split_and_store(spark: SparkSession, flagged: DataFrame, job: str, matched_
     """
     base = run_folder(spark, job)
     named = flagged.withColumn("table", F.when(F.col("matched"), F.lit(matched_table)).otherwise(F.lit(orphan_table)))
-    write_parquet(named, base, "overwrite", partition_by=("table",))
-    return spark.read.parquet(base)
+    return write_and_read(named, base, partition_by=("table",))
 
 
 def split_orphans_by_array(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +95,8 @@ def map_product_codes(spark: SparkSession, folder: str) -> DataFrame:
     mapped = K.map_product_codes(accounts, read_table(spark, folder, "product_code_map"), MAPPING_AS_OF)
     base = run_folder(spark, "map_product_codes")
     named = mapped.withColumn("table", F.when(F.col("mapped"), F.lit("account_product")).otherwise(F.lit("unmapped_account")))
-    write_parquet(named, base, "overwrite", partition_by=("table",))
-    return spark.read.parquet(base).select("id", "legacy_product_code", "product", "mapped_version", "mapped")
+    stored = write_and_read(named, base, partition_by=("table",))
+    return stored.select("id", "legacy_product_code", "product", "mapped_version", "mapped")
 
 
 def join_chain(spark: SparkSession, folder: str) -> DataFrame:

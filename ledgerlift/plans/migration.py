@@ -37,11 +37,9 @@ def encode_parameters(spark: SparkSession, folder: str) -> DataFrame:
 def store_staged_accounts(layers: Layers, staged: DataFrame, product: str) -> DataFrame:
     """Replace this product's rows of the staging account table; read them back.
 
-    The table is partitioned by product and written with dynamic partition
-    overwrite, so rerunning one product never touches the others.
+    The table is partitioned by product, so rerunning one never touches the others.
     """
-    layers.replace(staged.withColumn("product", F.lit(product)), "staging", "account", partition_by=("product",), keep_others=True)
-    return layers.read("staging", "account").filter(F.col("product") == product).drop("product")
+    return layers.replace_part(staged, "staging", "account", {"product": product}).drop("product")
 
 
 def stage_account_ca(spark: SparkSession, folder: str) -> DataFrame:

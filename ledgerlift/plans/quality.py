@@ -165,7 +165,7 @@ def promote(layers: Layers, evaluated: DataFrame, table: str, columns: list, aud
     out = layers.replace(promoted, "migration", table) if mode == "replace" else layers.append(promoted, "migration", table)
     # A rerun replaces the audit rows of its run and entity.
     audit = Q.audit(stored, audit_id, run_id, entity)
-    layers.replace(audit, "control", "dq_fails", partition_by=("global_migration_id", "entity"), keep_others=True)
+    layers.replace_part(audit, "control", "dq_fails", {"global_migration_id": run_id, "entity": entity})
     return out
 
 

@@ -66,8 +66,7 @@ def _recorded(
     stored = Layers.fresh(spark, job).replace(rows, "replies", job)
     run = Layers.of_run(spark, RUN_ID)
     for table, of in tables.items():
-        frame = of(stored).withColumn("recorded_by", F.lit(job))
-        run.replace(frame, "replies", table, partition_by=("recorded_by",), keep_others=True)
+        run.replace_part(of(stored), "replies", table, {"recorded_by": job})
     return E.public(stored)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlift.operators import cutover as CUT
 from ledgerlift.session import run_folder
 from ledgerlift.sinks import tables as TB
-from ledgerlift.sinks.files import write_parquet
+from ledgerlift.sinks.files import write_and_read
 from ledgerlift.sources.tables import read_table
 
 RUN_ID = "mig-0302-7f3a"
@@ -56,9 +56,7 @@ def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy accounts split into kept, excluded (closed) and quarantined rows."""
     judged = CUT.quarantine(read_table(spark, folder, "legacy_account"))
-    base = run_folder(spark, "quarantine_rows")
-    write_parquet(judged, base, "overwrite", partition_by=("disposition",))
-    return spark.read.parquet(base).select(*judged.columns)
+    return write_and_read(judged, run_folder(spark, "quarantine_rows"), partition_by=("disposition",)).select(*judged.columns)
 
 
 def cutover_three_way(spark: SparkSession, folder: str) -> DataFrame:

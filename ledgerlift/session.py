@@ -39,6 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def tables_root(spark: SparkSession) -> str:
+    """Where tables lie that jobs share: the folder in ``spark.ledgerlift.tables``.
+
+    Without that setting they lie below the application's checkpoint folder,
+    where the next application won't find them.
+    """
+    return (spark.conf.get("spark.ledgerlift.tables", None) or f"{checkpoint_root(spark)}/ledgerlift").rstrip("/")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/ledgerlift/{job}-{uuid.uuid4().hex[:12]}"

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+# Characters that stand as %XX in the name of a partition's folder.
+ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as parquet in parallel (no coalescing to one file)."""
@@ -19,10 +23,22 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite", partition_
     """Write ``df`` and return the stored table as read back.
 
     Reading back proves the write and cuts the lineage: later stages start
-    from the stored files, not from a recomputation of the inputs.
+    from the stored files, not from a recomputation of the inputs.  The schema
+    is the one written, as a partitioned table without rows has no file to tell it.
     """
     write_parquet(df, path, mode, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_part(df: DataFrame, path: str, part: Mapping[str, str]) -> DataFrame:
+    """Store ``df`` as one partition of the table at ``path`` and return that partition.
+
+    ``part`` names the partition's columns and values, which ``df`` may hold too.
+    Whatever the partition held before is gone, also if ``df`` has no rows; other
+    partitions stay as they are.
+    """
+    folder = "/".join([path, *(f"{k}={ESCAPED.sub(lambda c: f'%{ord(c[0]):02X}', v)}" for k, v in part.items())])
+    return write_and_read(df.drop(*part), folder).withColumns({k: F.lit(v) for k, v in part.items()})
 
 
 def publish_kafka(

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ledgerlift.sinks.files import replace_part
 
 # Keeps all that a timestamp holds; the default text stops at milliseconds.
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -25,9 +26,7 @@ def history_snapshot(df: DataFrame, path: str, run_id: str, run_column: str = "s
     Only the run's partition is replaced, so a rerun leaves one copy and the
     partitions of other runs are untouched.  The first run creates the table.
     """
-    spark = df.sparkSession
-    df.withColumn(run_column, F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(run_column).parquet(path)
-    return spark.read.parquet(path).filter(F.col(run_column) == run_id)
+    return replace_part(df, path, {run_column: run_id})
 
 
 def land_partitioned(df: DataFrame, path: str, cob_date: str, source_system: str, entity: str) -> DataFrame:
@@ -35,17 +34,8 @@ def land_partitioned(df: DataFrame, path: str, cob_date: str, source_system: str
 
     Rerunning replaces only this partition.  Returns the partition as read back.
     """
-    spark = df.sparkSession
-    tagged = df.withColumns(
-        {"cob_date": F.lit(cob_date).cast("date"), "source_system": F.lit(source_system), "entity": F.lit(entity)}
-    )
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cob_date", "source_system", "entity").parquet(path)
-    back = spark.read.parquet(path)
-    return back.filter(
-        (F.col("cob_date") == F.lit(cob_date).cast("date"))
-        & (F.col("source_system") == source_system)
-        & (F.col("entity") == entity)
-    ).select(*df.columns, F.col("cob_date").cast("date").alias("cob_date"), "source_system", "entity")
+    part = {"cob_date": cob_date, "source_system": source_system, "entity": entity}
+    return replace_part(df, path, part).withColumn("cob_date", F.col("cob_date").cast("date"))
 
 
 def _fs(spark: SparkSession, path: str):

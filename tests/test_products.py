@@ -30,9 +30,13 @@ def test_legs_balance_per_asset(spark, mid_folder, job):
 def test_overdraft_rows_follow_rate_rows(spark, mid_folder):
     staged = P.stage_account_od(spark, mid_folder).collect()
     assert staged
+    rates = P.parameters_and_children(spark, mid_folder, "OD")[1]["fixed_interest_rate"].collect()
+    known = {(r.start_date and str(r.start_date), r.end_date and str(r.end_date), None if r.rate is None else round(r.rate, 4)) for r in rates}
     for row in staged:
         doc = json.loads(row["parameter_values"])
-        assert "start_date" in json.loads(doc["fixed_interest_rate"]["string_value"])
+        # A field that the rate row leaves NULL is left out of the document.
+        rate = json.loads(doc["fixed_interest_rate"]["string_value"])
+        assert (rate.get("start_date"), rate.get("end_date"), rate.get("rate")) in known
         dates = json.loads(doc["original_due_interest_dates"]["string_value"])
         assert dates == sorted(dates)
 
