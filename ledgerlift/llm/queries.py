@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlift.llm import (
     clustering,
@@ -105,10 +105,10 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every vector, how tight the clusters are, and a digest of each centroid."""
     found, centroids = clustering.cluster(read_table(spark, folder, "embeddings"), clusters=40, rounds=5)
     digests = [(i, sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
-    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    whole = found.agg(F.sum("distance").alias("inertia"))
     # A row for each centroid.
-    clusters = inertia.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster").join(F.broadcast(whole))
+    clusters = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = clusters.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    clusters = clusters.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
     return found.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
