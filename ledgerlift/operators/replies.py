@@ -74,6 +74,11 @@ KEY_COLUMNS = ("topic", "partition", "offset")
 CLASSIFIED_COLUMNS = ("topic", "partition", "offset", "event_type", "event_status", "resource_type")
 
 
+def message_order() -> Column:
+    """Sorts messages by arrival, those that arrive together by their place in the topics."""
+    return F.struct("arrival_timestamp", *KEY_COLUMNS)
+
+
 def _kind(resource: Column) -> Column:
     return F.when(resource.isNull(), F.lit(None)).when(
         resource["account_resource"].isNotNull(), F.lit("ACCOUNT_RESOURCE")
@@ -115,6 +120,11 @@ def parse(replies: DataFrame) -> DataFrame:
 
 def classify(parsed: DataFrame) -> DataFrame:
     """Add event status and resource type to parsable events (others dropped)."""
+    return with_status(parsed.filter("parsable"))
+
+
+def with_status(parsed: DataFrame) -> DataFrame:
+    """Add event status and resource type to every message."""
     b = F.col("body")
     et = F.col("event_type")
     account_event = F.when(b["account_created"].isNotNull(), b["account_created"]["account"]["status"]).otherwise(
@@ -136,7 +146,7 @@ def classify(parsed: DataFrame) -> DataFrame:
         .when(et.isin("POSTING_RESPONSE", "DLQ_POSTINGS"), F.lit("POSTING_RESOURCE"))
         .when(et == "ACCOUNT_BALANCE_EVENT", F.lit("ACCOUNT_BALANCE_RESOURCE"))
     )
-    return parsed.filter("parsable").withColumns({"event_status": status, "resource_type": rtype})
+    return parsed.withColumns({"event_status": status, "resource_type": rtype})
 
 
 def migration_event(classified: DataFrame) -> Column:
@@ -232,6 +242,7 @@ def resources_failed(events: DataFrame) -> DataFrame:
         _instant(F.col("body.timestamp")).alias("migration_timestamp"),
         F.current_timestamp().alias("reconciliation_timestamp"),
         F.col("arrival_timestamp").alias("_arrival"),
+        message_order().alias("_message"),
     )
 
 
@@ -251,6 +262,7 @@ def batches_rejected(events: DataFrame) -> DataFrame:
         _instant(F.col("body.last_updated_timestamp")).alias("migration_timestamp"),
         F.current_timestamp().alias("reconciliation_timestamp"),
         F.col("arrival_timestamp").alias("_arrival"),
+        message_order().alias("_message"),
     )
 
 
@@ -309,6 +321,7 @@ def resources_dead_lettered(events: DataFrame) -> DataFrame:
         now.alias("migration_timestamp"),
         now.alias("reconciliation_timestamp"),
         F.col("arrival_timestamp").alias("_arrival"),
+        message_order().alias("_message"),
     )
 
 
@@ -466,26 +479,47 @@ def account_outcome_ids(events: DataFrame, run_id: str) -> DataFrame:
     return out.filter(F.col("global_reconciliator_id") == run_id).select("id")
 
 
+def arrivals_of_message(classified: DataFrame) -> Column:
+    """The distinct (``entity``, ``global_reconciliator_id``, ``at``) for which a classified message yields outcome rows.
+
+    Empty where it yields none, so that a stream keeps such messages until its
+    clock has seen them.
+    """
+    b, et, st, rt = (F.col(c) for c in ("body", "event_type", "event_status", "resource_type"))
+    loaded, account = b["resource_migrated"]["vault_resource_loaded"], b["account_updated"]["account"]
+    kind = F.when(rt == "ACCOUNT_RESOURCE", F.lit("account")).otherwise(F.lit("customer"))
+
+    def arrival(entity: Column, run: Column) -> Column:
+        return F.struct(entity.alias("entity"), run.alias("global_reconciliator_id"), F.col("arrival_timestamp").alias("at"))
+
+    def of_resources(resources: Column) -> Column:
+        return F.transform(resources, lambda r: arrival(kind, _run_or_placeholder(resource_run_id(r))))
+
+    filled = lambda text: text.isNotNull() & (text != "")
+    customer_run = loaded["customer_resource"]["additional_details"]["global_reconciliator_id"]
+    found = (
+        F.when((et == "RESOURCE_MIGRATED") & (st == "RESOURCE_STATUS_FAILED"), F.array(arrival(kind, _run_or_placeholder(resource_run_id(loaded)))))
+        .when(et == "RESOURCE_MIGRATED", F.array(arrival(F.lit("customer"), _run_or_placeholder(customer_run))))
+        .when(et == "RESOURCE_BATCH_RESPONSE", of_resources(F.filter(b["resources"], lambda r: filled(r["id"]))))
+        .when(et == "DLQ", of_resources(b["resource_batch"]["resources"]))
+        .when(et == "ACCOUNT_UPDATED_EVENT", F.array(arrival(F.lit("account"), _run_or_placeholder(account["details"]["global_reconciliator_id"]))))
+        .when(
+            et.isin("POSTING_RESPONSE", "DLQ_POSTINGS"),
+            F.array(arrival(F.lit("posting"), _run_or_placeholder(b["posting_instruction_batch"]["batch_details"]["global_reconciliator_id"]))),
+        )
+        .when(
+            F.exists(b["balances"], lambda x: filled(x["posting_instruction_batch_id"])),
+            F.array(arrival(F.lit("account_balance"), F.lit(None).cast("string"))),
+        )
+    )
+    outcome = migration_event(classified) & terminal_event() & routed()
+    return F.array_distinct(F.when(outcome, found))
+
+
 def outcome_arrivals(events: DataFrame) -> DataFrame:
     """(entity, run id, arrival) of every message that yields an outcome row."""
-    entity_of = F.when(F.col("resource_type") == "ACCOUNT_RESOURCE", F.lit("account")).otherwise(F.lit("customer"))
-    frames = [
-        customers_loaded(events).select(F.lit("customer").alias("entity"), "global_reconciliator_id", "_arrival"),
-        resources_failed(events).select(entity_of.alias("entity"), "global_reconciliator_id", "_arrival"),
-        batches_rejected(events).select(entity_of.alias("entity"), "global_reconciliator_id", "_arrival"),
-        accounts_opened(events).select(F.lit("account").alias("entity"), "global_reconciliator_id", "_arrival"),
-        resources_dead_lettered(events).select(entity_of.alias("entity"), "global_reconciliator_id", "_arrival"),
-        postings_accepted(events).select(F.lit("posting").alias("entity"), "global_reconciliator_id", "_arrival"),
-        postings_rejected(events).select(F.lit("posting").alias("entity"), "global_reconciliator_id", "_arrival"),
-        postings_dead_lettered(events).select(F.lit("posting").alias("entity"), "global_reconciliator_id", "_arrival"),
-        account_balances(events).select(
-            F.lit("account_balance").alias("entity"), F.lit(None).cast("string").alias("global_reconciliator_id"), "_arrival"
-        ),
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    arrivals = events.select(F.explode(arrivals_of_message(events)).alias("x"))
+    return arrivals.select("x.entity", "x.global_reconciliator_id", F.col("x.at").alias("_arrival"))
 
 
 def idle_markers(arrivals: DataFrame, as_of: str, gap_seconds: int = 90) -> DataFrame:

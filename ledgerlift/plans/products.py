@@ -94,23 +94,29 @@ def stage_posting_loan(spark: SparkSession, folder: str) -> DataFrame:
     return _stage_postings(spark, folder, "LOAN")
 
 
+def staged_accounts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The staged accounts of every product."""
+    accounts = read_table(spark, folder, "legacy_account")
+    return {
+        name: ACC.stage_accounts(accounts, *parameters_and_children(spark, folder, name), spec) for name, spec in ACC.PRODUCTS.items()
+    }
+
+
+def staged_postings(spark: SparkSession, folder: str, run_id: str) -> dict[str, DataFrame]:
+    """The opening balances of every product as legs, with the reason where there are none."""
+    batches = read_table(spark, folder, "posting_instruction_batch")
+    return {name: PST.stage_postings(batches, balances(spark, folder, name), spec, run_id) for name, spec in PST.LEG_SPECS.items()}
+
+
 def store_all_accounts(layers: Layers, folder: str) -> DataFrame:
     """Replace the staging account table with the accounts of all products."""
-    accounts = read_table(layers.spark, folder, "legacy_account")
-    staged = {
-        name: ACC.stage_accounts(accounts, *parameters_and_children(layers.spark, folder, name), spec)
-        for name, spec in ACC.PRODUCTS.items()
-    }
+    staged = staged_accounts(layers.spark, folder)
     return layers.replace(MIG.union_products(staged), "staging", "account", partition_by=("product",))
 
 
 def store_all_postings(layers: Layers, folder: str, run_id: str) -> DataFrame:
     """Replace the staging posting table with the opening balances of all products; return those with legs."""
-    batches = read_table(layers.spark, folder, "posting_instruction_batch")
-    staged = {
-        name: PST.stage_postings(batches, balances(layers.spark, folder, name), spec, run_id)
-        for name, spec in PST.LEG_SPECS.items()
-    }
+    staged = staged_postings(layers.spark, folder, run_id)
     stored = layers.replace(MIG.union_products(staged), "staging", "posting", partition_by=("product",))
     return stored.filter(F.col("reject_reason").isNull()).select(*MIG.POSTING_COLUMNS)
 

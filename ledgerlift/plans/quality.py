@@ -147,6 +147,12 @@ def dq_dry_run_loan(spark: SparkSession, folder: str) -> DataFrame:
     return _dry_run(spark, rows, Q.loan_rules(LOAN_AS_OF), "account_id", "loan", "dq_dry_run_loan")
 
 
+def dq_dry_run_deposit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit deduplicated term deposits that have an id, without promoting any."""
+    rows = dedupe_rows(read_table(spark, folder, "deposit")).filter(F.col("id").isNotNull())
+    return _dry_run(spark, rows, [Q.IsComplete("id")], "id", "deposit", "dq_dry_run_deposit")
+
+
 def customer_candidates(legacy_customer: DataFrame) -> DataFrame:
     """Staged customers with exact repeats reduced to one and NULL ids dropped."""
     return dedupe_rows(staged_customers(legacy_customer)).filter(F.col("id").isNotNull())

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ledgerlift.operators import aggregates as A
+from ledgerlift.operators import profiles as P
 from ledgerlift.operators.conform import dedupe_rows as drop_repeats
 from ledgerlift.functions.numbers import parse_integer
 from ledgerlift.operators.order import first_rows, rank_within
 from ledgerlift.session import run_folder
+from ledgerlift.sinks.files import write_and_read
+from ledgerlift.sinks.tables import append_widening
 from ledgerlift.sources import extract, scan
 from ledgerlift.sources.tables import read_table, table_path
 
@@ -63,6 +66,33 @@ def count_distinct_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return A.count_distinct_by_run(read_table(spark, folder, "core_account"), "global_reconciliator_id", "alias", "distinct_aliases")
 
 
+def extract_even_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the transfers in about 16 account ranges of nearly equal size; the bounds and rows of each."""
+    source = read_table(spark, folder, "flat_posting")
+    copy = extract.extract_in_even_ranges(source, f"{run_folder(spark, 'extract_even_ranges')}/flat_posting", "target_account_id", 16)
+    key = F.col("target_account_id")
+    return copy.groupBy("range_no").agg(F.min(key).alias("lower"), F.max(key).alias("upper"), F.count("*").alias("rows"))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the opening balances of each day's drop, then combine the stored profiles."""
+    columns = ["default_balance", "accrued_interest_payable", "inactive_day_count", "utlised_overdraft"]
+    profiles = P.profile_by_drop(read_table(spark, folder, "balances_ca"), F.to_date("creation_timestamp"), columns)
+    stored = write_and_read(profiles, f"{run_folder(spark, 'profile_columns')}/profiles", partition_by=("drop",))
+    return P.combined(stored)
+
+
+def write_changing_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Append transfers whose sequence number arrives as int, long and text to one table."""
+    path = f"{run_folder(spark, 'write_changing_types')}/flat_posting"
+    number = F.col("account_sequence_number")
+    rows = read_table(spark, folder, "flat_posting").select("transaction_id", number)
+    small, large = (F.coalesce(number.rlike(p), F.lit(False)) for p in (r"^(0|[1-9][0-9]?)\z", r"^[1-9][0-9]{2,17}\z"))
+    append_widening(rows.filter(small).withColumn("account_sequence_number", number.cast("int")), path)
+    append_widening(rows.filter(large).withColumn("account_sequence_number", number.cast("bigint")), path)
+    return append_widening(rows.filter(~small & ~large), path)
+
+
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns, text payload bytes and chunk-column presence per raw table."""
     return A.union_all([A.profile_table(read_table(spark, folder, t), t) for t in PROFILED_TABLES])

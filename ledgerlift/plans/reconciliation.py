@@ -65,6 +65,35 @@ def loan_field_report(flat_loan: DataFrame, core_account: DataFrame) -> DataFram
     )
 
 
+DEPOSIT_REPORT_ID = "deposit-0302"
+DEPOSIT_SOURCE = R.CompareSpec(key="id", columns=LOAN_COLUMNS, renames=(("current_notional_ccy_id", "permitted_denominations"),))
+DEPOSIT_TARGET = R.CompareSpec(key="id", columns=LOAN_COLUMNS)
+
+
+def expected_core_deposits(deposit: DataFrame) -> DataFrame:
+    """The deposits as the core holds them: open ones, with a list of stakeholders and a clean currency code.
+
+    The core exports no deposits, so they are derived from the rules by which it loads them.
+    """
+    currency = F.translate(F.trim("current_notional_ccy_id"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    held = deposit.filter(F.col("id").isNotNull() & ~F.col("status").eqNullSafe("CLOSED"))
+    return held.select(
+        "id",
+        F.coalesce("stakeholder_ids", F.array().cast("array<string>")).alias("stakeholder_ids"),
+        F.array(F.coalesce(currency, F.lit(""))).alias("permitted_denominations"),
+    )
+
+
+def recon_deposit_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Deposit field report (stakeholders and currency), written to a parquet folder."""
+    deposit = read_table(spark, folder, "deposit")
+    as_list = F.when(F.col("permitted_denominations").isNotNull(), F.array(F.col("permitted_denominations")))
+    report = R.recon_entity(
+        deposit, expected_core_deposits(deposit), DEPOSIT_SOURCE, DEPOSIT_TARGET, DEPOSIT_REPORT_ID, source_shape={"permitted_denominations": as_list}
+    )
+    return _stored_report(spark, report, "recon_deposit_fields")
+
+
 def _stored_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     return write_and_read(report, f"{run_folder(spark, name)}/report")
 

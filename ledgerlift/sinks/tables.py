@@ -9,8 +9,10 @@ lets readers see the union of all columns.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -103,6 +105,52 @@ def append_evolving(df: DataFrame, path: str) -> DataFrame:
     return merged.select(*order)
 
 
+# Whole-number types, each of which holds all values of those before it.
+WHOLE = ("tinyint", "smallint", "int", "bigint")
+
+
+def wider_type(a: str, b: str) -> str:
+    """The narrowest type that keeps every value of two column types, as text if need be."""
+    if a == b or "void" in (a, b):
+        return b if a == "void" else a
+    if a in WHOLE and b in WHOLE:
+        return max(a, b, key=WHOLE.index)
+    return "double" if {a, b} == {"float", "double"} else "string"
+
+
+def read_widened(spark: SparkSession, path: str) -> DataFrame:
+    """A table of ``append_widening``: all rows, each column in the type recorded last."""
+    recorded = spark.read.parquet(f"{path}/_schemas").orderBy(F.desc("version")).first()["columns"]
+    frames = []
+    for row in spark.read.parquet(f"{path}/_schemas").select("stored").distinct().collect():  # a row for each set of types
+        part = spark.read.schema(row["stored"]).parquet(f"{path}/types={hashlib.sha256(row['stored'].encode()).hexdigest()[:16]}")
+        present = set(part.columns)
+        frames.append(part.select(*[(F.col(c["name"]) if c["name"] in present else F.lit(None)).cast(c["type"]).alias(c["name"]) for c in recorded]))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def append_widening(df: DataFrame, path: str) -> DataFrame:
+    """Append a batch whose columns may be new or of other types than before; return the whole table.
+
+    Batches with the same columns and types share a folder and are never
+    rewritten.  Next to them lies a record of the table's columns, each with the
+    narrowest type that holds all values so far.
+    """
+    spark = df.sparkSession
+    fs, record = _fs(spark, f"{path}/_schemas")
+    version, columns = 0, {}
+    if fs.exists(record):
+        last = spark.read.parquet(f"{path}/_schemas").orderBy(F.desc("version")).first()
+        version, columns = last["version"] + 1, {c["name"]: c["type"] for c in last["columns"]}
+    for name, of_batch in df.dtypes:
+        columns[name] = wider_type(columns.get(name, of_batch), of_batch)
+    stored = ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+    df.write.mode("append").parquet(f"{path}/types={hashlib.sha256(stored.encode()).hexdigest()[:16]}")
+    row = (version, [{"name": n, "type": t} for n, t in columns.items()], stored)
+    spark.createDataFrame([row], "version int, columns array<struct<name:string,type:string>>, stored string").write.mode("append").parquet(f"{path}/_schemas")
+    return read_widened(spark, path)
+
+
 def manifest(df: DataFrame, table_name: str) -> DataFrame:
     """Row count and an order-independent checksum of a table.
 

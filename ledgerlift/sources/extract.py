@@ -1,4 +1,4 @@
-"""Chunked extraction of a source table by its creation time.
+"""Chunked extraction of a source table by its creation time, or by even ranges of a key.
 
 The time range [lo, hi] of ``creation_timestamp`` is cut into equal
 ranges, half-open except the last, plus one more chunk for NULL times, so
@@ -9,11 +9,14 @@ the copy is written partitioned by it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
-from ledgerlift.sinks.files import write_parquet
+from ledgerlift.sinks.files import write_and_read, write_parquet
 
 
 @dataclass(frozen=True)
@@ -138,6 +141,68 @@ def extract_in_chunks(source: DataFrame, path: str, column: str = "creation_time
     return back.select(*source.columns, F.col("chunk").cast("int").alias("chunk"))
 
 
+def _packed(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring keys to pieces of at most ``most`` rows; a key with more makes one of its own."""
+    lower = upper = None
+    rows, pieces = 0, []
+    for batch in batches:
+        for key, n in zip(batch.column("key").to_pylist(), batch.column("n").to_pylist()):
+            if rows and rows + n > most:
+                pieces.append((lower, upper, rows))
+                rows = 0
+            lower, upper, rows = (lower if rows else key), key, rows + n
+    if rows:
+        pieces.append((lower, upper, rows))
+    yield pa.RecordBatch.from_pylist([dict(zip(("lower", "upper", "n"), p)) for p in pieces], PIECES)
+
+
+PIECES = pa.schema([("lower", pa.string()), ("upper", pa.string()), ("n", pa.int64())])
+# Pieces are this small a part of a range, so that cuts between them come near the ideal ones.
+PIECES_PER_RANGE = 50
+# Rows that a range may hold as a multiple of its even share.
+SLACK = 1.2
+
+
+def even_bounds(df: DataFrame, column: str, ranges: int) -> list[str]:
+    """The greatest key of each of about ``ranges`` ranges of text keys with nearly equal rows.
+
+    No range holds more than ``SLACK`` times its even share unless it holds a
+    single key, and there are fewer than twice as many ranges as asked for.  Keys
+    are counted, sorted over all tasks and joined to small pieces there; only the
+    pieces, whose number depends on ``ranges`` alone, come together to be cut.
+    """
+    counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n"))
+    total = df.select(F.count(column)).first()[0]
+    piece = max(total // (ranges * PIECES_PER_RANGE), 1)
+    pieces = counts.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(partial(_packed, most=piece), "lower string, upper string, n long")
+    bounds, rows, last = [], 0, None
+    for row in sorted(pieces.collect(), key=lambda r: r["lower"].encode()):
+        if rows and rows + row["n"] > SLACK * total / ranges:
+            bounds.append(last)
+            rows = 0
+        rows, last = rows + row["n"], row["upper"]
+    return [*bounds, last] if rows else []
+
+
+def extract_in_even_ranges(source: DataFrame, path: str, column: str, ranges: int) -> DataFrame:
+    """Copy ``source`` to a folder partitioned into key ranges of nearly equal size; return the copy with ``range_no``.
+
+    All rows of a key lie in one range and rows without a key in one after the
+    last.  Rows stay in the tasks that read them, so a key with very many rows is
+    written by many.  The job fails unless source, written and read-back counts
+    agree; an empty source gives an empty copy.
+    """
+    bounds = even_bounds(source, column, ranges)
+    passed = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<string>"), lambda b: b < F.col(column)))
+    numbered = source.withColumn("range_no", F.when(F.col(column).isNull(), len(bounds)).otherwise(passed).cast("int"))
+    written = Observation("even_ranges")
+    copy = write_and_read(numbered.observe(written, F.count("*").alias("n")), path, partition_by=("range_no",))
+    counts = source.count(), written.get["n"], copy.count()
+    if len(set(counts)) > 1:
+        raise CountMismatch("source={} written={} read_back={}".format(*counts))
+    return copy
+
+
 def extract_jdbc(spark: SparkSession, url: str, table: str, properties: dict, path: str) -> DataFrame:
     """Copy a JDBC table with no creation-time column to parquet in one read.
 
