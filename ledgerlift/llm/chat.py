@@ -18,6 +18,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
@@ -70,10 +71,13 @@ class Visitor:
 
     def message(self, role: str, parts: list[dict[str, Any]]) -> None:
         self.write(f"{TURN}{escape(role)}{SAYS}")
-        for part in parts:
+        for kind, same in groupby(parts, lambda part: part["type"] or "text"):
             start = self.length
-            kind = part["type"] or "text"
-            getattr(self, f"visit_{kind}")(part)
+            if kind == "text":
+                # Adjoining texts are one text, or a control string could be put together from two.
+                same = [{"type": kind, "text": "".join(part["text"] or "" for part in same)}]
+            for part in same:
+                getattr(self, f"visit_{kind}")(part)
             if role == "assistant" and kind == "text" and self.length > start:
                 self.loss.append({"start": start, "end": self.length})
         self.write(END)

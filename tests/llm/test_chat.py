@@ -21,6 +21,18 @@ def test_any_text_comes_back(role, text):
     assert not any(mark in chat.escape(text) for mark in ("<|", "<s>", "</s>", "[INST]", "[/INST]"))
 
 
+@given(st.lists(st.one_of(st.just(None), st.lists(st.sampled_from(MARKS)).map("".join))))
+def test_parts_never_join_into_a_mark(texts):
+    """Texts between images (None) come back whole, however a mark is spread over them."""
+    visitor = chat.Visitor()
+    image = {"type": "image", "ref": "a.png", "width": 1, "height": 1}
+    visitor.message("assistant", [image if text is None else {"type": "text", "text": text} for text in texts])
+    formatted = "".join(visitor.pieces)
+    said = [t for t in "".join("\0" if t is None else t for t in texts).split("\0") if t]
+    assert [chat.unescape(formatted[s["start"] : s["end"]]) for s in visitor.loss] == said
+    assert len(list(chat.read_turns(formatted))) == 1 and formatted.count(chat.END) == 1
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 60])
 def test_checksums(spark, monkeypatch, block_chars):
     monkeypatch.setattr(chat, "BLOCK_CHARS", block_chars)
