@@ -11,6 +11,7 @@ compare with few templates.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from importlib import resources
@@ -81,6 +82,21 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(mix(words[:-1]) + words[1:])
 
 
+def _apart(passages: list[tuple]) -> list[tuple]:
+    """The passages (score, first word, end, ...) that overlap none before them in the list."""
+    kept: list[tuple] = []
+    starts: list[int] = []  # of those kept, in order, with their ends
+    ends: list[int] = []
+    for passage in passages:
+        at = bisect_right(starts, passage[1])
+        if (at and ends[at - 1] > passage[1]) or (at < len(starts) and starts[at] < passage[2]):
+            continue
+        starts.insert(at, passage[1])
+        ends.insert(at, passage[2])
+        kept.append(passage)
+    return kept
+
+
 class Templates:
     """Licence templates as bags of word pairs, with the sizes that a similar passage can have."""
 
@@ -101,15 +117,17 @@ class Templates:
         self.least = -(-percent * self.sizes // (200 - percent))
         self.most = (200 - percent) * self.sizes // percent
 
-    def _best(self, k: int, hits: np.ndarray, pairs: np.ndarray) -> tuple[float, int, int] | None:
-        """Of one text the passage most like template k, as (score, first word, end), if like enough.
+    def _passages(self, k: int, hits: np.ndarray, pairs: np.ndarray) -> list[tuple[float, int, int]]:
+        """For each first word the passage most like template k, if like enough, as (score, first word, end).
+
+        They may overlap; which of them count depends on those of other templates.
 
         ``hits`` are the places of the template's pairs and ``pairs`` which they are.
         """
         n, least, most, counts = self.sizes[k], self.least[k], self.most[k], self.counts[k]
         enough = np.searchsorted(hits, hits + most) - np.arange(len(hits)) >= least
         if not enough.any():
-            return None
+            return []
         # One more of the template's pairs in front makes a passage more similar, unless the passage
         # has that pair as often as the template already.
         order = np.argsort(pairs, kind="stable")
@@ -119,7 +137,7 @@ class Templates:
         spare = np.zeros(len(hits), np.bool_)
         spare[order[same]] = hits[order[later[same]]] <= hits[order[same]] + most
         enough[1:] &= (hits[1:] > hits[:-1] + 1) | spare[:-1]
-        best = None
+        found = []
         for at in np.flatnonzero(enough):
             start = hits[at]
             near = slice(at, np.searchsorted(hits, start + most))
@@ -130,9 +148,9 @@ class Templates:
             shared, total = np.cumsum(nth < counts[pairs[near]]), hits[near] - start + 1 + n
             scores = 2 * shared / total
             top = int(scores.argmax())
-            if 200 * shared[top] >= self.percent * total[top] and (best is None or scores[top] > best[0]):
-                best = float(scores[top]), int(start), int(hits[near][top]) + 2
-        return best
+            if 200 * shared[top] >= self.percent * total[top]:
+                found.append((float(scores[top]), int(start), int(hits[near][top]) + 2))
+        return found
 
     def matches(self, texts: pa.Array) -> list[tuple[int, str, float, str]]:
         """(position of the text, licence, score, passage) of every licence carried."""
@@ -151,16 +169,13 @@ class Templates:
             places, kinds = hits[own], at[own]
             for text in np.flatnonzero(np.bincount(text_of[own], minlength=len(texts)) >= self.least[k]):
                 inside = slice(*np.searchsorted(places, edges[text : text + 2]))
-                best = self._best(k, places[inside], kinds[inside])
-                if best:
-                    found.setdefault(int(text), []).append((*best, name))
+                found.setdefault(int(text), []).extend((*p, name) for p in self._passages(k, places[inside], kinds[inside]))
         out = []
         for text, passages in sorted(found.items()):
             taken: dict[str, tuple[float, int, int]] = {}
             # The most similar template explains a passage, the longer one if two are equally similar.
-            for score, start, end, name in sorted(passages, key=lambda p: (-p[0], p[1] - p[2], p[1], p[3])):
-                if name not in taken and all(end <= a or b <= start for _, a, b in taken.values()):
-                    taken[name] = score, start, end
+            for score, start, end, name in _apart(sorted(passages, key=lambda p: (-p[0], p[1] - p[2], p[1], p[3]))):
+                taken.setdefault(name, (score, start, end))
             for name, (score, start, end) in sorted(taken.items()):
                 a, b = np.searchsorted(cuts, start, "right") - 1, np.searchsorted(cuts, end, "left")
                 passage = " ".join(pieces[int(a) : int(b)].to_pylist()).split()[start - cuts[a] : end - cuts[a]]

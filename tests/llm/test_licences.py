@@ -93,6 +93,15 @@ def test_standard_headers_of_the_gnu_licences(spark):
     assert found == [(i, name, 1.0) for i, (name, _) in enumerate(rows)]
 
 
+def test_a_changed_header_beside_another_licence(spark):
+    """Each header counts where it stands, though one template is like both."""
+    texts = {name: next(t for t in all_texts if "redistribute it" in t) for name, all_texts in known_licences().items() if name in ("GPL-3.0", "AGPL-3.0")}
+    changed = texts["AGPL-3.0"].replace("useful", "handy", 1).replace("details", "particulars", 1)
+    rows = [(1, changed), (2, texts["GPL-3.0"] + "\n\n" + changed), (3, texts["GPL-3.0"] + "\n\n" + texts["GPL-3.0"])]
+    got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(1, "AGPL-3.0"), (2, "AGPL-3.0"), (2, "GPL-3.0"), (3, "GPL-3.0")]
+
+
 def test_notices_within_sentences(spark):
     """Sentences made up for the test."""
     rows = [
