@@ -28,6 +28,8 @@ from ledgerlift.session import run_folder
 from ledgerlift.sinks.files import write_and_read
 
 # An archive that has grown to this size is closed and a new one begun.
+# Captures that one task merges, about.
+RANGE_CAPTURES = 200_000
 ARCHIVE_BYTES = 1 << 30
 CAPTURE = "urn:capture:"
 
@@ -163,15 +165,15 @@ def write_archives(
 
     Of pages with equal payloads of at least ``least_bytes`` the one with the
     largest id is stored and the others refer to it.  A NULL payload is an empty
-    one; a NULL URL leaves the record without one; a page without an id is always
-    stored whole.  Every row is a record, repeated ids too.  Other columns are
+    one; a NULL URL leaves the record without one; a NULL time becomes the start
+    of 1970, as every record needs one; a page without an id is always stored whole.  Every row is a record, repeated ids too.  Other columns are
     ignored.
     """
     folder = f"{run_folder(pages.sparkSession, 'archives')}/warc"
     rows = pages.select(
         F.col(id_column).alias("id"),
         F.col(url_column).alias("url"),
-        F.col(time_column).cast("timestamp").alias("captured_at"),
+        F.coalesce(F.col(time_column).cast("timestamp"), F.timestamp_seconds(F.lit(0))).alias("captured_at"),
         F.coalesce(F.col(payload_column), F.lit("")).alias("payload"),
     ).withColumn("sha1", F.when((F.octet_length("payload") >= least_bytes) & F.col("id").isNotNull(), F.sha1("payload")))
     stored = rows.groupBy("sha1").agg(F.max("id").alias("stored"), F.min("id").alias("other")).filter("stored <> other")
@@ -195,4 +197,5 @@ def capture_index(archives: DataFrame) -> DataFrame:
     runs = each.mapInArrow(partial(_index, schema=schema), INDEX)
     runs = write_and_read(runs, run_folder(spark, "capture-runs"))
     key = ["url_key", "captured_at", "id"]
-    return runs.repartitionByRange(*key).sortWithinPartitions("run", *key).mapInArrow(_merge, INDEX)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RANGE_CAPTURES))
+    return runs.repartitionByRange(ranges, *key).sortWithinPartitions("run", *key).mapInArrow(_merge, INDEX)
