@@ -8,7 +8,22 @@ from ledgerlift.session import run_folder
 from ledgerlift.sinks.files import write_and_read
 
 
-def _towards_least(links: DataFrame, only_larger: bool) -> DataFrame:
+# Keys with more than this share of all rows are joined by sending their row to the others.
+HOT_SHARE = 0.001
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, count: int) -> DataFrame:
+    """Join ``count`` rows to the row that ``per_key`` has for each of their keys, without gathering a hot key in one task.
+
+    ``per_key`` says in ``n`` how many rows its key has, so there are few hot ones,
+    which go to the tasks that hold the rows.  ``n`` is left out of the result.
+    """
+    is_hot = F.col("n") > HOT_SHARE * count
+    hot, others = F.broadcast(per_key.filter(is_hot).drop("n")), per_key.filter(~is_hot).drop("n")
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(others, key))
+
+
+def _towards_least(links: DataFrame, only_larger: bool, count: int) -> DataFrame:
     """Link a node's neighbours to the least of them and the node itself.
 
     With ``only_larger`` the neighbours above the node move, else those below
@@ -17,8 +32,8 @@ def _towards_least(links: DataFrame, only_larger: bool) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     if not only_larger:
         both = both.filter("b < a")
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = both.join(least, "a")
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n"))
+    moved = join_spread(both, least, "a", count)
     if only_larger:
         moved = moved.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
@@ -33,8 +48,7 @@ def components(links: DataFrame) -> DataFrame:
 
     ``root`` is the least node of the component; the roots are included.
     Links where ``a = b`` and NULLs count for nothing; no links give no rows.
-    Each step is a pair of joins on the node, its result is written to the
-    shared folder, and steps go on until the links stay the same, which takes
+    Each step joins links to their nodes twice, its result is written to the shared folder, and steps go on until the links stay the same, which takes
     about the logarithm of the longest path.
     """
     folder = run_folder(links.sparkSession, "components")
@@ -45,7 +59,7 @@ def components(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen, step = state, step + 1
-        links = write_and_read(_towards_least(_towards_least(links, True), False), f"{folder}/{step}")
+        links = write_and_read(_towards_least(_towards_least(links, True, state[0]), False, state[0]), f"{folder}/{step}")
     return (
         links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerlift.llm.components import components
+from ledgerlift.llm.components import components, join_spread
 from ledgerlift.llm.words import mix, shingles, slices
 from ledgerlift.session import run_folder
 from ledgerlift.sinks.files import write_and_read
@@ -287,7 +287,9 @@ def near_duplicates(
     sized = groups.join(classes.select(F.col("set_key").alias("node"), "n_shingles"), "node")
     totals = sized.groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     blocks = F.ceil(F.greatest(F.col("n") / GROUP_BLOCK, F.col("total") / GROUP_BLOCK_SHINGLES))
-    members = _in_blocks(groups.join(totals, "root").withColumnRenamed("node", "set_key"), blocks, "root").drop("n", "total")
+    totals = totals.withColumn("blocks", blocks).drop("total")
+    members = join_spread(groups, totals, "root", groups.count()).withColumnRenamed("node", "set_key")
+    members = _in_blocks(members, F.col("blocks"), "root").drop("blocks")
     # The text of its least id stands for a class.
     members = members.join(classes.select("set_key", F.col("least_id").alias("id")), "set_key")
     verified = (
@@ -300,8 +302,8 @@ def near_duplicates(
     linked = components(verified)
 
     reached = linked.join(classes.select(F.col("set_key").alias("node"), "least_id"), "node")
-    least = reached.groupBy("root").agg(F.min("least_id").alias("component"))
-    found = linked.join(least, "root").select(F.col("node").alias("set_key"), "component")
+    least = reached.groupBy("root").agg(F.min("least_id").alias("component"), F.count("*").alias("n"))
+    found = join_spread(linked, least, "root", linked.count()).select(F.col("node").alias("set_key"), "component")
     labels = classes.select("set_key", "least_id").join(found, "set_key", "left")
     labels = labels.select("set_key", F.coalesce("component", "least_id").alias("component"))
     component = F.when(F.col("set_key").isNull(), F.col("id")).otherwise(F.col("component"))
