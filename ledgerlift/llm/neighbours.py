@@ -141,11 +141,10 @@ class Partitioning:
 
 def learn(sample: np.ndarray, count: int) -> Partitioning:
     """Learn to partition ``count`` vectors from a sample of them."""
-    wanted = min(count / PART_VECTORS, len(sample) / SAMPLE_PER_PART)
-    parts = 1 << max(0, round(math.log2(wanted))) if wanted >= 1 else 1
-    if parts == 1:
+    if len(sample) < 2:
         return Partitioning(sample.shape[1])
-    graph = _graph(sample, GRAPH_NEIGHBOURS)
+    parts = 1 << max(1, round(math.log2(min(count / PART_VECTORS, len(sample) / SAMPLE_PER_PART))))
+    graph = _graph(sample, min(GRAPH_NEIGHBOURS, len(sample) - 1))
     # What the classifier is judged on it must not have learned from.
     learned = np.arange(len(sample)) % 5 > 0
     labels = balanced_parts(sample, graph, parts)
@@ -229,7 +228,7 @@ def nearest(
 
     Vectors that are NULL, zero, of unusual length or hold NULL or a number that
     isn't finite take no part, nor do rows without an id.  Rows that repeat an id
-    never find each other.  With fewer than ``k`` others all that were searched
+    never find each other and count as one neighbour, by the best of their scores.  With fewer than ``k`` others all of them
     are returned.  Other columns are ignored.
     """
     spark = table.sparkSession
@@ -249,12 +248,19 @@ def nearest(
     model = learn(points, count)
     sent = spark.sparkContext.broadcast(model)
     sizes = rows.mapInArrow(partial(_dealt, model=sent, blocks=None), "part long").groupBy("part").count().collect()
-    blocks = {p: 1 for p in range(model.parts)} | {r["part"]: -(-r["count"] // BLOCK) for r in sizes}
+    held = {p: 0 for p in range(model.parts)} | {r["part"]: r["count"] for r in sizes}
+    # Even the smallest parts together must hold enough neighbours besides the query itself.
+    fewest = np.cumsum(sorted(held.values()))
+    model.searched = min(max(model.searched, int(np.searchsorted(fewest, k + 1)) + 1), model.parts)
+    sent = spark.sparkContext.broadcast(model)
+    blocks = {p: max(1, -(-n // BLOCK)) for p, n in held.items()}
     found = (
         rows.mapInArrow(partial(_dealt, model=sent, blocks=blocks), "block long, is_query boolean, id long, vector array<double>")
         .repartition("block")
         .sortWithinPartitions("block", "is_query")
         .mapInArrow(partial(_compared, k=k, size=size), "query_id long, vec_id long, score double")
     )
+    # Rows that repeat a query's or a neighbour's id find the same pair again.
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -63,3 +63,15 @@ def test_small_table_is_exact_with_ties_and_odd_vectors(spark, monkeypatch):
     assert {q: [i for i, _ in v] for q, v in got.items()} == {q: [i for i, _ in v] for q, v in want.items()}
     assert nearest(table.limit(0), "vec_id % 20 = 0").collect() == []
     assert nearest(table.filter("vec_id = 20"), "vec_id % 20 = 0").collect() == []
+
+
+def test_repeated_rows_and_small_tables(spark):
+    """Vectors made up for the test: each query twice, and tables with fewer candidates than asked for."""
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.normal(size=8).tolist()) for i in range(300)]
+    table = spark.createDataFrame(rows + [r for r in rows if r[0] % 20 == 0], "vec_id long, embedding array<double>")
+    got = by_query(nearest(table, "vec_id % 20 = 0").collect())
+    assert len(got) == 15 and all(len({i for i, _ in found}) == len(found) == 20 for found in got.values())
+    for size in (2, 3, 15):
+        few = nearest(spark.createDataFrame(rows[:size], "vec_id long, embedding array<double>"), "vec_id % 20 = 0").collect()
+        assert sorted(r.vec_id for r in few) == list(range(1, size))
