@@ -1,14 +1,15 @@
 """Language identification by cross-parsing with suffix automata.
 
 For each language a suffix automaton holds every substring of a sample of
-labelled text.  A text is parsed against it greedily: follow the automaton as
+labelled texts.  A text is parsed against it greedily: follow the automaton as
 far as the text matches, count a phrase, start again.  Text in the sample's
-language falls into fewer, longer phrases, so the language that needs the
-fewest phrases wins.
+language falls into fewer, longer phrases.  Phrases also grow with the logarithm
+of the sample, so their number is multiplied by that, and the language with the
+least product wins.
 
-The automata become transition tables over the bytes of lower-case UTF-8,
-with everything but letters as one symbol.  Texts are cut into stretches that
-are parsed side by side, one table lookup for each byte and language.
+The automata work on the bytes of lower-case UTF-8, with everything but letters as
+one symbol, and share one hash table of moves.  Texts are cut into stretches that
+are parsed side by side, one look-up for each byte and language.
 """
 
 from __future__ import annotations
@@ -25,16 +26,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlift.llm.words import slices, text_bytes
 
-# The training sample: this many documents of each language, and characters of each document.
-SAMPLE_DOCUMENTS = 64
-SAMPLE_CHARS = 240
-# Bytes of all samples of a language; an automaton has at most two states a byte, and a state fits 15 bits.
-SAMPLE_BYTES = 16_000
+# The training sample: this many whole texts of each language.
+SAMPLE_DOCUMENTS = 16
 STRETCH = 512
 UNKNOWN = "und"
 
-_PHRASE_END = np.uint16(1 << 15)
-
 
 def _symbols() -> bytes:
     """Bytes to symbols: 0 pads, 1 is any ASCII character but a letter, the rest stand for themselves."""
@@ -46,8 +42,8 @@ SYMBOLS = _symbols()
 ALPHABET = max(SYMBOLS) + 1
 
 
-def suffix_automaton(text: bytes) -> np.ndarray:
-    """Transitions of the automaton of all substrings of ``text``: [state, symbol], 0 where there is none.
+def suffix_automaton(text: bytes) -> list[dict[int, int]]:
+    """The automaton of all substrings of ``text``: for each state the next one by symbol.
 
     State 0 is the start.  Symbol 0 parts the samples and is in no substring.
     """
@@ -84,32 +80,76 @@ def suffix_automaton(text: bytes) -> np.ndarray:
                 target = copy
             link[state] = target
         last = state
-    table = np.zeros((len(step), ALPHABET), np.uint16)
-    for state, moves in enumerate(step):
-        table[state, list(moves)] = list(moves.values())
-    return table
+    return step
+
+
+class Moves:
+    """A hash table from keys, 0 or more, to values; a key lies in the first free slot from its hash on."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(4, int(4 * len(keys)).bit_length())
+        self.keys = np.full(1 << self.bits, -1, np.int64)
+        self.values = np.zeros(1 << self.bits, np.int32)
+        slots = self._slots(keys)
+        while len(keys):
+            # Of keys that want the same free slot the first gets it; the others go on to the next.
+            wanted, first = np.unique(slots, return_index=True)
+            first = first[self.keys[wanted] == -1]
+            self.keys[slots[first]], self.values[slots[first]] = keys[first], values[first]
+            left = np.ones(len(keys), np.bool_)
+            left[first] = False
+            keys, values, slots = keys[left], values[left], self._next(slots[left])
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _next(self, slots: np.ndarray) -> np.ndarray:
+        return (slots + 1) & ((1 << self.bits) - 1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, -1 where there is none."""
+        slots = self._slots(keys)
+        held = self.keys.take(slots)
+        found = np.where(held == keys, self.values.take(slots), -1)
+        searching = np.flatnonzero((held != keys) & (held != -1))
+        while len(searching):
+            slots[searching] = at = self._next(slots[searching])
+            held = self.keys.take(at)
+            hit = held == keys[searching]
+            found[searching[hit]] = self.values.take(at[hit])
+            searching = searching[~hit & (held != -1)]
+        return found
 
 
 @dataclass
 class LanguageModel:
-    """One table of moves for all languages; ``starts`` says where each language's begins."""
+    """The moves of all languages' automata; ``starts`` has each one's start and ``first`` its moves from there."""
 
     languages: list[str]
     starts: np.ndarray
-    moves: np.ndarray
+    first: np.ndarray
+    weights: np.ndarray
+    moves: Moves
 
     @classmethod
     def of(cls, samples: dict[str, list[str]]) -> "LanguageModel":
-        tables, languages = [], sorted(samples)
-        for language in languages:
+        languages, starts, weights, keys, values, states = sorted(samples), [], [], [], [], 0
+        first = np.zeros((len(languages), ALPHABET), np.int64)
+        for row, language in enumerate(languages):
             raw = b"\0".join(s.lower().encode().translate(SYMBOLS) for s in samples[language])
-            table = suffix_automaton(raw[:SAMPLE_BYTES])
-            # Where no move goes on, a phrase ends and the next one begins with this symbol.
-            moves = np.where(table > 0, table, table[0] | _PHRASE_END)
-            moves[:, 0] = 0
-            tables.append(moves.ravel())
-        starts = np.cumsum([0] + [len(t) for t in tables])[:-1]
-        return cls(languages, starts, np.concatenate(tables) if tables else np.zeros(0, np.uint16))
+            steps = suffix_automaton(raw)
+            first[row] = states
+            first[row, list(steps[0])] = np.array(list(steps[0].values()), np.int64) + states
+            counts = [len(moves) for moves in steps]
+            of_state = np.repeat(np.arange(states, states + len(steps)), counts)
+            symbols = np.fromiter((symbol for moves in steps for symbol in moves), np.int64, len(of_state))
+            keys.append(of_state * ALPHABET + symbols)
+            values.append(np.fromiter((state for moves in steps for state in moves.values()), np.int64, len(of_state)) + states)
+            starts.append(states)
+            weights.append(np.log(len(raw) + 2))
+            states += len(steps)
+        joined = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
+        return cls(languages, np.array(starts, np.int64), first, np.array(weights), Moves(joined(keys), joined(values)))
 
     def phrases(self, texts: pa.Array) -> np.ndarray:
         """The number of phrases of each text in each language: [language, text]."""
@@ -126,44 +166,37 @@ class LanguageModel:
         order = np.argsort(-lengths, kind="stable")
         columns = np.ascontiguousarray(laid[order].T)
         going = np.searchsorted(-lengths[order], -np.arange(STRETCH), "left")
-        state = np.zeros((len(self.languages), len(laid)), np.int64)
+        state = np.repeat(self.starts[:, None], len(laid), axis=1)
         ended = np.zeros(state.shape, np.int64)
         for symbols, n in zip(columns, going):
             if not n:
                 break
-            move = self.moves.take(state[:, :n] * ALPHABET + symbols[:n] + self.starts[:, None])
-            ended[:, :n] += move >> 15
-            state[:, :n] = move & 0x7FFF
+            move = self.moves.find((state[:, :n] * ALPHABET + symbols[:n]).ravel()).reshape(-1, n)
+            # Where no move goes on, a phrase ends and the next one begins with this symbol.
+            ends = move < 0
+            ended[:, :n] += ends
+            state[:, :n] = np.where(ends, self.first[:, symbols[:n]], move)
         ended[:, order] = ended.copy()
         total = np.concatenate([np.zeros((len(ended), 1), np.int64), np.cumsum(ended, axis=1)], axis=1)
         return total[:, bounds[1:]] - total[:, bounds[:-1]] + 1
 
 
-def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang") -> LanguageModel:
-    """Build the automata from a sample of labelled documents.
+def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lang") -> LanguageModel:
+    """Build the automata from whole texts of labelled documents.
 
-    The sample is SAMPLE_DOCUMENTS texts of each label, chosen by a hash of the
-    id, and of each a stretch of SAMPLE_CHARS characters from anywhere in it.
-    Rows without a label or a letter teach nothing.
+    The sample is at most SAMPLE_DOCUMENTS different texts of each label, those
+    with the least hashes; ids play no part in it.  Rows without a label or a
+    letter teach nothing.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label"))
-    rows = rows.filter("label is not null and text is not null").withColumn("pick", F.xxhash64("id"))
-    counts = rows.groupBy("label").agg(F.count("*").alias("n"))
-    # Thin out first, so that only a few times the sample is sorted.
-    share = F.pmod("pick", F.lit(1_000_003)) * F.col("n") < F.lit(1_000_003 * 4 * SAMPLE_DOCUMENTS)
-    start = F.pmod(F.shiftright("pick", 20), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)).cast("int") + 1
-    sample = (
-        # One row for each language, of which the model holds far more; texts stay where they are.
-        rows.join(F.broadcast(counts), "label")
-        .filter(share)
-        .select("label", "pick", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("piece"))
-        .filter(F.col("piece").rlike(r"\p{L}"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("pick", "piece")))
-        .filter(F.col("rank") <= SAMPLE_DOCUMENTS)
-    )
+    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label"))
+    rows = rows.filter(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("pick", F.xxhash64("text"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("pick"))
+    # Only hashes are sorted; the few that are picked go to the texts.
+    picked = rows.select("label", "pick").distinct().withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
+    sample = rows.join(F.broadcast(picked.drop("rank")), ["label", "pick"]).dropDuplicates(["label", "pick"])
     samples: dict[str, list[str]] = {}
-    for row in sample.orderBy("label", "rank").collect():
-        samples.setdefault(row["label"], []).append(row["piece"])
+    for row in sample.orderBy("label", "pick").collect():
+        samples.setdefault(row["label"], []).append(row["text"])
     return LanguageModel.of(samples)
 
 
@@ -171,7 +204,7 @@ def _identify(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array
     lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     if not model.languages:
         return pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts)))
-    phrases = model.phrases(pc.fill_null(texts, ""))
+    phrases = model.phrases(pc.fill_null(texts, "")) * model.weights[:, None]
     ranked = np.sort(phrases, axis=0)
     score = 1 - ranked[0] / ranked[1] if len(ranked) > 1 else np.ones(len(texts))
     names = np.array([*model.languages, UNKNOWN], object)
@@ -188,8 +221,8 @@ def _predicted(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[
 def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Predict the language of every whole text.
 
-    Returns the id, ``lang_pred`` and ``score``, 1 less the winner's phrases as
-    a share of the runner-up's.  A text that is NULL or has no letter, and
+    Returns the id, ``lang_pred`` and ``score``, 1 less the winner's weighted
+    phrases as a share of the runner-up's.  A text that is NULL or has no letter, and
     every text if nothing was learned, is ``und`` with score 0; equal counts go
     to the first label by code point.  Other columns are ignored, repeated rows
     stay, and an empty table gives an empty result.
