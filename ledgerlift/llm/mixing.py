@@ -187,15 +187,16 @@ def mixed(documents: DataFrame, mix_of: DataFrame, id_column: str = "doc_id") ->
     finish time; columns are those of ``documents``.  Rows that repeat an id are
     all taken as often as the one taken most.
     """
-    names = documents.columns
+    # Packed, so that no column of theirs can be taken for one of the plan's.
+    packed = documents.select(F.col(id_column).alias("id"), F.struct(*documents.columns).alias("document"))
     plan = (
         mix_of.filter("copies > 0")
         .groupBy(F.col(id_column).alias("_id"))
         .agg(F.max("copies").alias("_copies"), F.min("finish").alias("_finish"), F.max("last_finish").alias("_last"))
     )
-    served = documents.join(plan, F.col(id_column).eqNullSafe(F.col("_id"))).withColumn(
+    served = packed.join(plan, F.col("id").eqNullSafe(F.col("_id"))).withColumn(
         "_turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))
     )
     between = (F.col("_last") - F.col("_finish")) / F.greatest(F.col("_copies") - 1, F.lit(1))
     served = served.withColumn("_at", F.col("_finish") + F.col("_turn") * between)
-    return served.repartitionByRange("_at", "_id").sortWithinPartitions("_at", "_id").select(*names)
+    return served.repartitionByRange("_at", "_id").sortWithinPartitions("_at", "_id").select("document.*")

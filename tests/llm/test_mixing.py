@@ -63,7 +63,7 @@ def test_long_documents_do_not_end_a_source(spark):
 
 
 def test_order_keeps_sources_in_proportion(spark):
-    docs = documents(spark).dropDuplicates(["doc_id"])
+    docs = documents(spark).dropDuplicates(["doc_id"]).withColumnsRenamed({"target": "_id", "slot": "_at"})
     plan = mix(docs)
     rows = mixed(docs, plan).collect()
     assert set(docs.columns) == set(rows[0].asDict())
