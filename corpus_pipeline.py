@@ -24,14 +24,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles keep the one with the least id.
 
-    Of rows that repeat both id and text one is kept.
+    Texts under one id are told apart; of rows that repeat both id and text one is kept.
     """
-    groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    kept = docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    # Only the texts of repeated ids are compared, so the others need not be shuffled.
-    repeated = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    copies = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(copies).select(*docs.columns)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates.near_duplicates(docs.select(row.alias("row"), "text"), width=5, percent=80, id_column="row")
+    kept = docs.join(groups.filter(~F.col("kept")).select("row"), row == F.col("row"), "left_anti")
+    # Only the texts of repeated rows are compared, so the others need not be shuffled.
+    repeated = docs.groupBy(row.alias("row")).count().filter("count > 1").select("row")
+    copies = kept.join(repeated, row == F.col("row"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, row == F.col("row"), "left_anti").unionByName(copies)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the mix as packed token ids, in its order, and list what the shards hold."""
+    """Write the mix as packed token ids, in the order of each stored file, and list what the shards hold."""
     return token_files.read_tokens(token_files.write_tokens(docs, tokenizer_file(), by_id=False))
 
 
