@@ -8,19 +8,23 @@ from ledgerlift.session import run_folder
 from ledgerlift.sinks.files import write_and_read
 
 
-# Keys with more than this share of all rows are joined by sending their row to the others.
-HOT_SHARE = 0.001
+# Keys with more than this share of all rows are hot; there can be only a few hundred.
+HOT_SHARE = 0.005
 
 
 def join_spread(rows: DataFrame, per_key: DataFrame, key: str, count: int) -> DataFrame:
     """Join ``count`` rows to the row that ``per_key`` has for each of their keys, without gathering a hot key in one task.
 
-    ``per_key`` says in ``n`` how many rows its key has, so there are few hot ones,
-    which go to the tasks that hold the rows.  ``n`` is left out of the result.
+    ``per_key`` says in ``n`` how many rows its key has.  The hot ones are sent to
+    the tasks that hold the rows.  ``n`` is left out of the result.
     """
-    is_hot = F.col("n") > HOT_SHARE * count
-    hot, others = F.broadcast(per_key.filter(is_hot).drop("n")), per_key.filter(~is_hot).drop("n")
-    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(others, key))
+    hot = per_key.filter(F.col("n") > HOT_SHARE * count).drop("n").collect()
+    per_key = per_key.drop("n")
+    if not hot:
+        return rows.join(per_key, key)
+    is_hot = F.col(key).isin([row[key] for row in hot])
+    sent = F.broadcast(rows.sparkSession.createDataFrame(hot, per_key.schema))
+    return rows.filter(~is_hot).join(per_key.filter(~is_hot), key).unionByName(rows.filter(is_hot).join(sent, key))
 
 
 def _towards_least(links: DataFrame, only_larger: bool, count: int) -> DataFrame:
