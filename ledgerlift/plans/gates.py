@@ -15,6 +15,7 @@ from ledgerlift.plans.migration import (
 )
 from ledgerlift.plans.quality import PROMOTED_CUSTOMERS_SQL, PROMOTED_LOANS_SQL, promoted_customers, promoted_loans
 from ledgerlift.sinks.layers import Layers
+from ledgerlift.sinks.tables import history_snapshot
 from ledgerlift.sources.landing import read_landed, register_landed
 from ledgerlift.sources.tables import read_table, table_path
 
@@ -62,17 +63,22 @@ def raw_staging_gates(spark: SparkSession, folder: str, run_id: str = RUN_ID, th
     return customer.unionByName(account)
 
 
-def staging_migration_gates(spark: SparkSession, folder: str, run_id: str = RUN_ID, threshold: float = THRESHOLD) -> DataFrame:
+def staged_and_promoted(spark: SparkSession, folder: str, run_id: str = RUN_ID) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Customers and current accounts as staged and as promoted."""
     legacy_customer = read_table(spark, folder, "legacy_customer")
-    staged_c = staged_customers(legacy_customer)
-    customer = G.gate_row(
-        G.reached_rows(staged_c, "id", promoted_customers(legacy_customer, run_id), "id"), run_id, "MIGRATION", "customer", threshold
-    )
-    staged_a = staged_current_accounts(spark, folder)
-    account = G.gate_row(
-        G.reached_rows(staged_a, "id", promoted_accounts(staged_a, run_id), "id"), run_id, "MIGRATION", "account", threshold
-    )
-    return customer.unionByName(account)
+    accounts = staged_current_accounts(spark, folder)
+    return {
+        "customer": (staged_customers(legacy_customer), promoted_customers(legacy_customer, run_id)),
+        "account": (accounts, promoted_accounts(accounts, run_id)),
+    }
+
+
+def staging_migration_gates(tables: dict[str, tuple[DataFrame, DataFrame]], run_id: str = RUN_ID, threshold: float = THRESHOLD) -> DataFrame:
+    """For each entity, whether enough of its staged rows reached the migration table."""
+    return union_all([
+        G.gate_row(G.reached_rows(staged, "id", promoted, "id"), run_id, "MIGRATION", entity, threshold)
+        for entity, (staged, promoted) in tables.items()
+    ])
 
 
 def loan_coverage_gate(spark: SparkSession, folder: str, run_id: str = RUN_ID, threshold: float = THRESHOLD) -> DataFrame:
@@ -81,37 +87,41 @@ def loan_coverage_gate(spark: SparkSession, folder: str, run_id: str = RUN_ID, t
     return G.gate_row(counts, run_id, "MIGRATION", "loan", threshold)
 
 
-def _logged(spark: SparkSession, job: str, gates: DataFrame) -> DataFrame:
-    layers = Layers.fresh(spark, job)
-    stored = layers.replace(gates, "control", f"{job}_rows")
+def _logged(layers: Layers, gates: DataFrame) -> DataFrame:
+    """Append gate rows to the log; return them as stored."""
+    stored = layers.replace(gates, "control", "gates")
     layers.append(stored.select(*LOG_COLUMNS[:-1], F.current_timestamp().alias("execution_timestamp")), "control", "logs_table")
     return stored
 
 
 def land_files_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Raw gate per landed entity, appended to the log."""
-    return _logged(spark, "land_files_gate", landed_gates(spark, folder))
+    return _logged(Layers.fresh(spark, "land_files_gate"), landed_gates(spark, folder))
 
 
 def gate_raw_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-to-staging gate for customers and current accounts, appended to the log."""
-    gates = _logged(spark, "gate_raw_staging", raw_staging_gates(spark, folder))
+    return _logged(Layers.fresh(spark, "gate_raw_staging"), raw_staging_gates(spark, folder))
+
+
+def gate_and_archive(layers: Layers, tables: dict[str, tuple[DataFrame, DataFrame]], run_id: str, threshold: float) -> DataFrame:
+    """Store the promoted tables, gate and log them, then archive those whose gate is 'ok' under the run."""
+    stored = {e: (staged, layers.replace(promoted, "migration", e)) for e, (staged, promoted) in tables.items()}
+    gates = _logged(layers, staging_migration_gates(stored, run_id, threshold))
+    for row in gates.filter("status = 'ok'").collect():  # a row for each entity
+        history_snapshot(stored[row["entity"]][1], layers.path("history", row["entity"]), run_id)
     return gates
 
 
 def gate_staging_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging-to-migration gate for customers and current accounts."""
-    return _logged(spark, "gate_staging_migration", staging_migration_gates(spark, folder))
+    """Staging-to-migration gate for customers and current accounts; what passes goes to history."""
+    layers = Layers.fresh(spark, "gate_staging_migration")
+    return gate_and_archive(layers, staged_and_promoted(spark, folder), RUN_ID, THRESHOLD)
 
 
 def gate_loan_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of distinct staged loan keys that reached the migration accounts."""
-    return _logged(spark, "gate_loan_key_coverage", loan_coverage_gate(spark, folder))
-
-
-def blocking_gates(gates: DataFrame) -> bool:
-    """True when any gate is not 'ok' (the run must stop)."""
-    return gates.filter(F.col("status") != "ok").limit(1).count() > 0
+    return _logged(Layers.fresh(spark, "gate_loan_key_coverage"), loan_coverage_gate(spark, folder))
 
 
 def run_audit_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +143,7 @@ def run_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     for gates in (
         landed_gates(spark, folder),
         raw_staging_gates(spark, folder),
-        staging_migration_gates(spark, folder),
+        staging_migration_gates(staged_and_promoted(spark, folder)),
         loan_coverage_gate(spark, folder),
     ):
         stamped = gates.select(*LOG_COLUMNS[:-1], F.current_timestamp().alias("execution_timestamp"))

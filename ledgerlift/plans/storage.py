@@ -9,6 +9,7 @@ from ledgerlift.operators import cutover as CUT
 from ledgerlift.session import run_folder
 from ledgerlift.sinks import tables as TB
 from ledgerlift.sinks.files import write_and_read
+from ledgerlift.sinks.keyed import KeyedTable
 from ledgerlift.sources.tables import read_table
 
 RUN_ID = "mig-0302-7f3a"
@@ -26,9 +27,9 @@ def history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def write_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert a run's core accounts by alias into the accounts of earlier runs."""
     core = read_table(spark, folder, "core_account")
-    old = core.filter(F.col("global_reconciliator_id") != UPSERT_RUN)
-    new = core.filter(F.col("global_reconciliator_id") == UPSERT_RUN)
-    return TB.upsert(old, new, "alias", f"{run_folder(spark, 'write_upsert')}/account")
+    table = KeyedTable(spark, f"{run_folder(spark, 'write_upsert')}/account", "alias")
+    table.upsert(core.filter(F.col("global_reconciliator_id") != UPSERT_RUN))
+    return table.upsert(core.filter(F.col("global_reconciliator_id") == UPSERT_RUN))
 
 
 def write_evolving(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +49,9 @@ def land_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count and order-independent checksum of each landed table, stored with the drop."""
-    manifests = [TB.manifest(read_table(spark, folder, t), t) for t in MANIFEST_TABLES]
-    return TB.write_manifests(manifests, f"{run_folder(spark, 'build_manifest')}/_manifest")
+    """Land a drop of tables with a manifest: row count and order-independent checksum of each."""
+    drop = {t: read_table(spark, folder, t) for t in MANIFEST_TABLES}
+    return TB.land_with_manifest(drop, run_folder(spark, "build_manifest"))
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:

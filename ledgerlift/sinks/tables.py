@@ -1,22 +1,19 @@
-"""Table writes of a migration: history, upsert, evolving append, landing, manifest.
+"""Table writes of a migration: history, evolving append, landing, manifest.
 
 All are plain parquet layouts that need no table-format jars: partition
-overwrite replaces exactly one partition, an upsert writes a complete new
-version folder and is visible only once committed, and an evolving append
-lets readers see the union of all columns.
+overwrite replaces exactly one partition, and an evolving append lets readers
+see the union of all columns.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ledgerlift.sinks.files import replace_part
+from ledgerlift.sinks.files import replace_part, write_and_read
 
 # Keeps all that a timestamp holds; the default text stops at milliseconds.
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -40,54 +37,12 @@ def land_partitioned(df: DataFrame, path: str, cob_date: str, source_system: str
     return replace_part(df, path, part).withColumn("cob_date", F.col("cob_date").cast("date"))
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version folders of a table that finished writing (hold _SUCCESS), oldest first."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    names = []
-    for status in fs.listStatus(p):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith("v=") and fs.exists(
-            spark._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")
-        ):
-            names.append(child.getName())
-    return [f"{root.rstrip('/')}/{n}" for n in sorted(names)]
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = committed_versions(spark, root)
-    return spark.read.parquet(versions[-1]) if versions else None
-
-
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version folder; it becomes current once committed."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def upsert(old: DataFrame, new: DataFrame, key: str, root: str) -> DataFrame:
-    """Replace rows whose key arrives again and keep the rest, as a new version.
-
-    The merged table goes to a new folder (plain parquet cannot be rewritten
-    while being read); committing that folder is the swap.  Repeating the
-    upsert with the same new rows yields the same table.
-    """
-    keys = new.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    kept = old.join(keys, old[key] == keys["_k"], "left_anti")
-    merged = kept.unionByName(new)
-    path = write_version(merged, root)
-    return old.sparkSession.read.parquet(path)
-
-
 def append_evolving(df: DataFrame, path: str) -> DataFrame:
     """Append a batch whose columns may be new; readers see the union of columns.
 
@@ -95,7 +50,7 @@ def append_evolving(df: DataFrame, path: str) -> DataFrame:
     before a column existed read it as NULL.
     """
     spark = df.sparkSession
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     before: list[str] = []
     if fs.exists(p):
         before = spark.read.option("mergeSchema", "true").parquet(path).columns
@@ -137,7 +92,7 @@ def append_widening(df: DataFrame, path: str) -> DataFrame:
     narrowest type that holds all values so far.
     """
     spark = df.sparkSession
-    fs, record = _fs(spark, f"{path}/_schemas")
+    fs, record = file_system(spark, f"{path}/_schemas")
     version, columns = 0, {}
     if fs.exists(record):
         last = spark.read.parquet(f"{path}/_schemas").orderBy(F.desc("version")).first()
@@ -167,9 +122,11 @@ def manifest(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def write_manifests(manifests: Sequence[DataFrame], path: str) -> DataFrame:
-    out = manifests[0]
-    for m in manifests[1:]:
-        out = out.unionByName(m)
-    out.write.mode("overwrite").parquet(path)
-    return out.sparkSession.read.parquet(path)
+def land_with_manifest(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
+    """Store each table in a folder of its name below ``path``, with a manifest beside them; return the manifest.
+
+    Counts and checksums are those of the stored rows, so whoever takes the drop
+    can tell whether it is still whole.
+    """
+    rows = [manifest(write_and_read(df, f"{path}/{name}"), name) for name, df in tables.items()]
+    return write_and_read(reduce(DataFrame.unionByName, rows), f"{path}/_manifest")
