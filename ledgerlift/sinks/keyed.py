@@ -23,14 +23,14 @@ RECORD = "version int, buckets int, schema string, folders map<int,string>"
 class KeyedTable:
     """The table at ``root`` with rows told apart by ``key``; one writer at a time.
 
-    ``buckets`` counts for a new table only.  Folders that a later version no
+    ``buckets`` counts for a new table only; give large tables more.  Folders that a later version no
     longer needs stay, for readers that began before it.
     """
 
     spark: SparkSession
     root: str
     key: str
-    buckets: int = 64
+    buckets: int = 32
 
     def _latest(self) -> Row | None:
         fs, path = file_system(self.spark, f"{self.root}/versions")
