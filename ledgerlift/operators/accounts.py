@@ -70,15 +70,16 @@ def parameter_text(col: Column, dtype: T.DataType, wrapper: str, decimal: T.Deci
     return col.cast("string")
 
 
-def encode_parameters(params: DataFrame, spec: ProductSpec, nested: Mapping[str, Column] | None = None) -> Column:
+def encode_parameters(params: DataFrame, spec: ProductSpec, nested: Mapping[str, Column] | None = None, within: str = "") -> Column:
     """The JSON parameter document: {name: {wrapper: text-or-null}} in spec order.
 
+    ``within`` is the path before the names of the columns where they lie in a struct.
     Nested children follow as JSON text under ``string_value``.  NULL values
     stay as JSON null, so the document always names every parameter.
     """
     types = {f.name: f.dataType for f in params.schema.fields}
     entries = [
-        F.struct(parameter_text(F.col(p.name), types[p.name], p.wrapper, spec.decimal).alias(p.wrapper)).alias(p.name)
+        F.struct(parameter_text(F.col(f"{within}{p.name}"), types[p.name], p.wrapper, spec.decimal).alias(p.wrapper)).alias(p.name)
         for p in spec.parameters
     ]
     for name, text in (nested or {}).items():
@@ -114,19 +115,23 @@ def stage_accounts(
     Account columns keep their order, without the extract stamp and with
     source timestamps as second-precision UTC text; ``parameter_values``
     holds the encoded document.
+
+    All tables grow with the number of accounts, so none is broadcast, and
+    documents, many times the size of their parameters, are built after the joins.
     """
     p = params
     nested: dict[str, Column] = {}
     for child in spec.children:
         rows = _child_rows(child, children[child.name], spec.decimal).withColumnRenamed("parameter_values_id", "_pvid")
         how = "left" if child.default is not None else "inner"
-        p = p.join(rows, p["id"] == rows["_pvid"], how).drop("_pvid")
-        text = F.col(child.name)
+        p = p.join(rows.hint("merge"), p["id"] == rows["_pvid"], how).drop("_pvid")
+        text = F.col(f"_values.{child.name}")
         nested[child.name] = F.coalesce(text, F.lit(child.default)) if child.default is not None else text
-    doc = p.select(F.col("id").alias("_pid"), F.col("account_id").alias("_acc"), encode_parameters(p, spec, nested).alias("parameter_values"))
+    values = p.select(F.col("account_id").alias("_acc"), F.struct(*[x.name for x in (*spec.parameters, *spec.children)]).alias("_values"))
     staged = stage_rows(accounts)
-    joined = staged.join(doc, staged["id"] == doc["_acc"], spec.join)
-    return joined.select(*staged.columns, "parameter_values")
+    joined = staged.join(values.hint("merge"), staged["id"] == values["_acc"], spec.join)
+    document = F.when(F.col("_values").isNotNull(), encode_parameters(p, spec, nested, "_values."))
+    return joined.select(*staged.columns, document.alias("parameter_values"))
 
 
 # Current-account parameters in document order, each with its wrapper.

@@ -86,3 +86,13 @@ def test_rerun_leaves_one_copy(spark, small_folder):
     assert all(sizes)
     assert sorted(P.migrate(spark, small_folder, layers, "run", 0.1).collect()) == first
     assert [layers.read(*t).count() for t in tables] == sizes
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("product", ["CA", "SA", "OD", "LOAN"])
+def test_staging_broadcasts_no_table_that_grows_with_accounts(spark, small_folder, product):
+    plan = plan_of(P.staged_accounts(spark, small_folder)[product])
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
