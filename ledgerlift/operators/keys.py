@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def distinct_keys(df: DataFrame, column: str, name: str = "_key") -> DataFrame:
-    """Distinct non-NULL values of one column, renamed."""
-    return df.select(F.col(column).alias(name)).filter(F.col(name).isNotNull()).distinct()
+    """Distinct non-NULL values of one column, renamed.
+
+    There may be as many as rows, so joins sort them rather than broadcast them.
+    """
+    return df.select(F.col(column).alias(name)).filter(F.col(name).isNotNull()).distinct().hint("merge")
 
 
 def join_product_rows(accounts: DataFrame, params: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def flag_by_any_element(
     elements = lists.select("_list", F.explode("_arr").alias("_elem"))
     keys = distinct_keys(known, known_column, "_elem")
     hits = elements.join(keys, "_elem", "left_semi").select("_list").distinct().withColumn("_hit", F.lit(True))
-    joined = df.withColumn("_list", list_key).join(hits, "_list", "left")
+    joined = df.withColumn("_list", list_key).join(hits.hint("merge"), "_list", "left")
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_list", "_hit")
 
 

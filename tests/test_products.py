@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlift.operators.keys import drop_known, select_by_any_element
 from ledgerlift.plans import migration, products as P
 from ledgerlift.sinks.layers import Layers
 
@@ -96,3 +97,11 @@ def plan_of(df) -> str:
 def test_staging_broadcasts_no_table_that_grows_with_accounts(spark, small_folder, product):
     plan = plan_of(P.staged_accounts(spark, small_folder)[product])
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_known_keys_are_not_broadcast(spark):
+    accounts = spark.createDataFrame([("a", ["x", "y"]), ("b", ["z"]), (None, ["y"])], "id string, owners array<string>")
+    known = spark.createDataFrame([("y",), ("b",), (None,)], "key string")
+    owned, new = select_by_any_element(accounts, "owners", known, "key"), drop_known(accounts, "id", known, "key")
+    assert "Broadcast" not in plan_of(owned) + plan_of(new)
+    assert {r.id for r in owned.collect()} == {r.id for r in new.collect()} == {"a", None}
