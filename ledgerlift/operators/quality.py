@@ -158,7 +158,7 @@ def with_key_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     out = df
     for c in columns:
         counts = df.groupBy(F.col(c).alias("_k")).agg(F.count(F.lit(1)).alias(count_column(c))).filter("_k IS NOT NULL")
-        out = out.join(counts, out[c] == counts["_k"], "left").drop("_k")
+        out = out.join(counts.hint("merge"), out[c] == counts["_k"], "left").drop("_k")
     return out
 
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlift.operators.keys import drop_known, select_by_any_element
+from ledgerlift.operators.quality import with_key_counts
 from ledgerlift.plans import migration, products as P
 from ledgerlift.sinks.layers import Layers
 
@@ -105,3 +106,9 @@ def test_known_keys_are_not_broadcast(spark):
     owned, new = select_by_any_element(accounts, "owners", known, "key"), drop_known(accounts, "id", known, "key")
     assert "Broadcast" not in plan_of(owned) + plan_of(new)
     assert {r.id for r in owned.collect()} == {r.id for r in new.collect()} == {"a", None}
+
+
+def test_counts_of_keys_are_not_broadcast(spark):
+    counted = with_key_counts(spark.createDataFrame([("a",), ("a",), (None,)], "id string"), ["id"])
+    assert "Broadcast" not in plan_of(counted)
+    assert sorted(map(str, (r["_count_id"] for r in counted.collect()))) == ["2", "2", "None"]
