@@ -160,7 +160,7 @@ def stage_postings(batches: DataFrame, balances: DataFrame, spec: LegSpec, run_i
     Returns every pair with ``legs`` (NULL for rejects) and ``reject_reason``.
     """
     b = batches.filter(F.col("client_transaction_id").isNotNull() & F.col("target_account_id").isNotNull())
-    joined = b.join(balances, b["id"] == balances["posting_instruction_batch_id"], "inner")
+    joined = b.join(balances.hint("merge"), b["id"] == balances["posting_instruction_batch_id"], "inner")
     target = F.col("target_account_id")
     reason = unusable_balance_reason(spec)
     return joined.select(

@@ -112,3 +112,7 @@ def test_counts_of_keys_are_not_broadcast(spark):
     counted = with_key_counts(spark.createDataFrame([("a",), ("a",), (None,)], "id string"), ["id"])
     assert "Broadcast" not in plan_of(counted)
     assert sorted(map(str, (r["_count_id"] for r in counted.collect()))) == ["2", "2", "None"]
+
+
+def test_balances_are_not_broadcast(spark, small_folder):
+    assert all("Broadcast" not in plan_of(df) for df in P.staged_postings(spark, small_folder, "run").values())
