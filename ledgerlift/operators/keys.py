@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, functions as F
 def distinct_keys(df: DataFrame, column: str, name: str = "_key") -> DataFrame:
     """Distinct non-NULL values of one column, renamed.
 
-    There may be as many as rows, so joins sort them rather than broadcast them.
+    There may be as many as rows, so joins don't broadcast them.  Each task hashes
+    its share of them instead, and the rows matched with them, which may be wide
+    or mostly of one key, needn't be sorted.
     """
-    return df.select(F.col(column).alias(name)).filter(F.col(name).isNotNull()).distinct().hint("merge")
+    return df.select(F.col(column).alias(name)).filter(F.col(name).isNotNull()).distinct().hint("shuffle_hash")
 
 
 def join_product_rows(accounts: DataFrame, params: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlift.operators import messages as M
 from ledgerlift.operators import replies as E
-from ledgerlift.operators.conform import dedupe_rows
+from ledgerlift.operators.conform import dedupe_by_whole_row
 from ledgerlift.operators.keys import drop_known, keep_known, select_by_any_element
 from ledgerlift.plans.migration import PROMOTED_CURRENT_ACCOUNTS_SQL, promoted_accounts, staged_current_accounts
 from ledgerlift.plans.quality import PROMOTED_CUSTOMERS_SQL, promoted_customers
@@ -107,12 +107,15 @@ def posting_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eligible_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct transfers on loaded accounts whose batch the core has not accepted."""
-    flat = dedupe_rows(read_table(spark, folder, "flat_posting"))
-    on_loaded = keep_known(flat, "target_account_id", read_table(spark, folder, "core_account"), "alias")
+    """Distinct transfers on loaded accounts whose batch the core has not accepted.
+
+    Repeats are dropped last, when rows are no longer dealt by account: one
+    account may hold a large share of all transfers.
+    """
+    on_loaded = keep_known(read_table(spark, folder, "flat_posting"), "target_account_id", read_table(spark, folder, "core_account"), "alias")
     accepted = E.postings_accepted(E.outcome_events(read_table(spark, folder, "reply_event")))
     accepted = accepted.filter(F.col("global_reconciliator_id") == RUN_ID)
-    return drop_known(on_loaded, "client_batch_id", accepted, "client_batch_id")
+    return dedupe_by_whole_row(drop_known(on_loaded, "client_batch_id", accepted, "client_batch_id"))
 
 
 def posting_load_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledgerlift.operators import messages as M
+from ledgerlift.operators.conform import dedupe_by_whole_row
+from ledgerlift.operators.keys import drop_known, keep_known
 from ledgerlift.plans import loading
 
 
@@ -85,3 +87,22 @@ def test_retry_messages_are_single_resource_and_unique(spark, mid_folder):
         body = json.loads(r["value"])
         assert r["attempt"] == 2
         assert [x["id"] for x in body["resource_batch"]["resources"]] == [r["resource_id"]]
+
+
+def test_transfers_of_a_frequent_account_are_neither_sorted_nor_compared_in_one_task(spark, small_folder):
+    plan = loading.eligible_transfers(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Broadcast" not in plan
+    assert "hashpartitioning(_row" in plan
+
+
+def test_repeats_are_dropped_after_filters_by_key(spark):
+    # Transfers made up for the test: most are on one account, some lack a batch.
+    rows = [("hot", f"b{i % 5}", i) for i in range(40)] * 2 + [("hot", None, 1), ("hot", None, 1), ("new", "b1", 1), (None, "b1", 2)]
+    transfers = spark.createDataFrame(rows, "account string, batch string, n int")
+    known = spark.createDataFrame([("hot",), ("hot",), (None,)], "alias string")
+    accepted = spark.createDataFrame([("b0",), ("b0",), (None,)], "batch string")
+    left = drop_known(keep_known(transfers, "account", known, "alias"), "batch", accepted, "batch")
+    kept = dedupe_by_whole_row(left)
+    assert kept.schema == transfers.schema
+    expected = {r for r in rows if r[0] == "hot" and r[1] != "b0"}
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
