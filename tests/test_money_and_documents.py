@@ -97,6 +97,7 @@ def test_only_one_json_object_is_parsable(spark):
         '{"a":1}': True, '\n {"a":{"b":[1]}} \t': True, "{}": True,
         '{"a":1} trailing': False, '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False, "{'a':1}": False, "NaN": False,
         "[1]": False, '"x"': False, "": False, "null": False, '{"a":': False,
+        """{"a":"it's","b'":"\\\\"}""": True, """{"a":"\\"'"}""": True, """{"a":"x",'b':1}""": False,
     }
     rows = spark.createDataFrame([(t,) for t in texts], "value string").withColumn("ok", R.is_json_object(F.col("value")))
     assert {r.value: r.ok for r in rows.collect()} == texts
