@@ -28,7 +28,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     groups = near_duplicates.near_duplicates(docs.select(row.alias("row"), "text"), width=5, percent=80, id_column="row")
-    kept = docs.join(groups.filter(~F.col("kept")).select("row"), row == F.col("row"), "left_anti")
+    # Stored, as the plan of the groups would stand in that of the documents twice.
+    copied = write_and_read(groups.filter(~F.col("kept")).select("row"), f"{run_folder(spark, 'copies')}/rows")
+    kept = docs.join(copied, row == F.col("row"), "left_anti")
     # Only the texts of repeated rows are compared, so the others need not be shuffled.
     repeated = docs.groupBy(row.alias("row")).count().filter("count > 1").select("row")
     copies = kept.join(repeated, row == F.col("row"), "left_semi").dropDuplicates(["doc_id", "text"])

@@ -8,24 +8,16 @@ from ledgerlift.session import run_folder
 from ledgerlift.sinks.files import write_and_read
 
 
-def _towards_least(links: DataFrame, only_larger: bool) -> DataFrame:
-    """Link a node's neighbours to the least of them and the node itself.
+def _upper_to_least(links: DataFrame) -> DataFrame:
+    """Link the neighbours above each node to the least of its neighbours and itself."""
+    least = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
+    return links.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
 
-    With ``only_larger`` the neighbours above the node move, else those below
-    it and the node itself.  Neither step joins or separates components.
-    """
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    if not only_larger:
-        both = both.filter("b < a")
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = both.join(least, "a")
-    if only_larger:
-        moved = moved.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select("a", F.col("least").alias("b"))
-        )
-    return moved.filter("a <> b").distinct()
+
+def _lower_to_least(links: DataFrame) -> DataFrame:
+    """Link each node and its neighbours below to the least of these."""
+    moved = links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
+    return moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).filter("a <> b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -35,18 +27,20 @@ def components(links: DataFrame) -> DataFrame:
     Links where ``a = b`` and NULLs count for nothing; no links give no rows.
     Each step is a pair of joins on the node, its result is written to the
     shared folder, and steps go on until the links stay the same, which takes
-    about the logarithm of the longest path.
+    about the logarithm of the longest path.  No step joins or separates components.
+
+    ``a`` is always the larger node of a link, so a step needs the links only one
+    way round.  Its plan stays small, and with it the memory that planning takes.
     """
     folder = run_folder(links.sparkSession, "components")
-    links = write_and_read(links.select("a", "b").filter("a <> b").distinct(), f"{folder}/0")
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = write_and_read(links.distinct(), f"{folder}/0")
     step, seen = 0, None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             break
         seen, step = state, step + 1
-        links = write_and_read(_towards_least(_towards_least(links, True), False), f"{folder}/{step}")
-    return (
-        links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-    )
+        links = write_and_read(_lower_to_least(_upper_to_least(links)), f"{folder}/{step}")
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return write_and_read(links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots), f"{folder}/nodes")

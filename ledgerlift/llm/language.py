@@ -83,6 +83,18 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return step
 
 
+def _listed_moves(text: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of states of the automaton of ``text``, and for each move its state, symbol and next state.
+
+    The automaton itself takes many times the memory of these, so it ends here.
+    """
+    steps = suffix_automaton(text)
+    of_state = np.repeat(np.arange(len(steps)), [len(moves) for moves in steps])
+    symbols = np.fromiter((symbol for moves in steps for symbol in moves), np.int64, len(of_state))
+    targets = np.fromiter((state for moves in steps for state in moves.values()), np.int64, len(of_state))
+    return len(steps), of_state, symbols, targets
+
+
 class Moves:
     """A hash table from keys, 0 or more, to values; a key lies in the first free slot from its hash on."""
 
@@ -137,17 +149,15 @@ class LanguageModel:
         first = np.zeros((len(languages), ALPHABET), np.int64)
         for row, language in enumerate(languages):
             raw = b"\0".join(s.lower().encode().translate(SYMBOLS) for s in samples[language])
-            steps = suffix_automaton(raw)
+            size, of_state, symbols, targets = _listed_moves(raw)
             first[row] = states
-            first[row, list(steps[0])] = np.array(list(steps[0].values()), np.int64) + states
-            counts = [len(moves) for moves in steps]
-            of_state = np.repeat(np.arange(states, states + len(steps)), counts)
-            symbols = np.fromiter((symbol for moves in steps for symbol in moves), np.int64, len(of_state))
-            keys.append(of_state * ALPHABET + symbols)
-            values.append(np.fromiter((state for moves in steps for state in moves.values()), np.int64, len(of_state)) + states)
+            from_start = of_state == 0
+            first[row, symbols[from_start]] = targets[from_start] + states
+            keys.append((of_state + states) * ALPHABET + symbols)
+            values.append(targets + states)
             starts.append(states)
             weights.append(np.log(len(raw) + 2))
-            states += len(steps)
+            states += size
         joined = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
         return cls(languages, np.array(starts, np.int64), first, np.array(weights), Moves(joined(keys), joined(values)))
 
