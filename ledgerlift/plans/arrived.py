@@ -32,7 +32,8 @@ def recon_replayed_transfers(spark: SparkSession, folder: str) -> DataFrame:
     events = parsed_outcome_events(spark, folder)
     refused = E.postings_rejected(events).unionByName(E.postings_dead_lettered(events))
     refused = refused.select("client_batch_id", F.col("id").alias("client_transaction_id"))
-    return A.replayed_transfers(dedupe_rows(read_table(spark, folder, "flat_posting")), E.postings_accepted(events), refused)
+    transfers = dedupe_rows(read_table(spark, folder, "flat_posting"), "target_account_id", "denomination", *A.REPLY_KEY, "amount")
+    return A.replayed_transfers(transfers, E.postings_accepted(events), refused)
 
 
 def trace_accounts(spark: SparkSession, folder: str) -> DataFrame:
