@@ -86,10 +86,11 @@ def rank_within(
     rk = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     n_parts = partitions or range_partitions(df)
+    # The text of the key is made after the shuffle, which needs not carry it.
     ranged = (
-        df.withColumn("_rk", rk)
-        .repartitionByRange(n_parts, *sort)
+        df.repartitionByRange(n_parts, *sort)
         .sortWithinPartitions(*sort)
+        .withColumn("_rk", rk)
         .withColumn("_pid", F.spark_partition_id())
     )
     schema = T.StructType(

@@ -123,7 +123,8 @@ def order_postings(spark: SparkSession, folder: str) -> DataFrame:
     Positions hold per account; the settlement account's many rows are
     spread across tasks by the range-partitioned ranking.
     """
-    rows = drop_repeats(read_table(spark, folder, "flat_posting")).filter(F.col("target_account_id").isNotNull())
+    needed = ("target_account_id", "transaction_id", "client_transaction_id", "account_sequence_number")
+    rows = drop_repeats(read_table(spark, folder, "flat_posting"), *needed).filter(F.col("target_account_id").isNotNull())
     rows = rows.select(
         "target_account_id", "transaction_id", "client_transaction_id",
         parse_integer(F.col("account_sequence_number")).alias("seq"),

@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import product
 
 from ledgerlift.operators.conform import dedupe_rows
-from ledgerlift.plans import arrived
+from ledgerlift.plans import arrived, raw
 
 
 def shuffled_by(df) -> str:
@@ -30,3 +30,11 @@ def test_kept_columns_are_those_of_distinct_whole_rows(spark):
 def test_reconciling_transfers_moves_only_what_it_compares(spark, small_folder):
     dealt = shuffled_by(arrived.recon_replayed_transfers(spark, small_folder))
     assert "client_batch_id" in dealt and "batch_details" not in dealt
+
+
+def test_ordering_transfers_moves_only_what_it_orders_by(spark, small_folder, monkeypatch):
+    ranked, rank = [], raw.rank_within
+    monkeypatch.setattr(raw, "rank_within", lambda df, *more: ranked.append(df) or rank(df, *more))
+    raw.order_postings(spark, small_folder)
+    dealt = shuffled_by(ranked[0])
+    assert "transaction_id" in dealt and "batch_details" not in dealt
