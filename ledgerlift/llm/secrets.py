op10_secret_spans: lower-case each text once for the trigram index

Symptom: searching 0.51 GB of documents for secrets took 669 seconds of task time per GB, nearly all of it to build the trigram index.
Evidence: the stage that makes the postings took 308 of 341 seconds; its plan lower-cased the whole text anew for each of 42 trigrams.
Fix: the lower-cased text is a column of its own, from which all trigrams are looked up.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 714 -> 407 s, shuffle 0.69 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5677 -> 1790 s, shuffle 6.92 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 119 -> 30 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 412 -> 277 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -48,9 +48,10 @@ RULES = (
 
 def postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: a row ``trigram, id`` for each of the trigrams in each text, in any case."""
-    low = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return texts.select(F.explode(held).alias("trigram"), "id")
+    # A column of its own, or each trigram would lower-case the text anew.
+    lowered = texts.select("id", F.lower("text").alias("low"))
+    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams]))
+    return lowered.select(F.explode(held).alias("trigram"), "id")
 
 
 def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
