op10_secret_spans: leave texts that hold no secret where they are

Symptom: searching 0.51 GB of documents for secrets wrote and read 569 MB of shuffle, more than the documents themselves.
Evidence: 563 MB of it was the join that tells each text its rules, for which every text was moved, while the index accepts about 2 in 100.
Fix: rules that run on every text are applied before the join, and only texts on the shortest posting list of some alternative go through it; the others are moved as a short row. The index is stored, as its list lengths are counted first.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 714 -> 407 s, shuffle 0.69 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5677 -> 1790 s, shuffle 6.92 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 119 -> 30 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 412 -> 277 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,13 +3,17 @@
 Every rule is a regular expression, from which a Boolean trigram query is
 derived.  One pass over the texts writes the postings of the trigrams that any
 rule asks for; intersecting them gives each rule its candidate documents, and
-only there does the expression run.  A rule without mandatory trigrams runs
-over all documents.  The work is done by DataFrame functions alone.
+only there does the expression run.  Texts outside the shortest posting lists
+can't be candidates, so they are not moved to meet the index.  A rule without
+mandatory trigrams runs over all documents, where they lie.  The work is done by
+DataFrame functions alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -54,17 +58,20 @@ def postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     return lowered.select(F.explode(held).alias("trigram"), "id")
 
 
-def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+def alternatives(rules: tuple[Rule, ...]) -> list[tuple[int, list[str]]]:
+    """The number of each rule with the trigrams of each alternative of its query."""
+    return [(number, sorted(a)) for number, rule in enumerate(rules) for a in sorted(map(sorted, trigram_query(rule.pattern)))]
+
+
+def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """For each text that some rule's trigram query accepts: its id and the numbers of the rules."""
     asked = [
-        (number, f"{number}.{i}", trigram, 1 << bit, (1 << len(alternative)) - 1)
-        for number, rule in enumerate(rules)
-        for i, alternative in enumerate(sorted(map(sorted, trigram_query(rule.pattern))))
-        for bit, trigram in enumerate(alternative)
+        (number, i, trigram, 1 << bit, (1 << len(trigrams)) - 1)
+        for i, (number, trigrams) in enumerate(alternatives(rules))
+        for bit, trigram in enumerate(trigrams)
     ]
     # As many rows as the rules have trigrams.
-    queries = texts.sparkSession.createDataFrame(asked, "rule int, alternative string, trigram string, bit long, whole long")
-    index = postings(texts, sorted({row[2] for row in asked}))
+    queries = index.sparkSession.createDataFrame(asked, "rule int, alternative int, trigram string, bit long, whole long")
     return (
         index.join(F.broadcast(queries), "trigram")
         .groupBy("id", "rule", "alternative", "whole")
@@ -75,6 +82,16 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     )
 
 
+def may_be_candidate(index: DataFrame, rules: tuple[Rule, ...]) -> Column:
+    """True for each ``text`` on the shortest posting list of some alternative; no other can be a candidate."""
+    # As many rows as the rules have trigrams.
+    lengths = {row["trigram"]: row["n"] for row in index.groupBy("trigram").agg(F.count("*").alias("n")).collect()}
+    rarest = {min(trigrams, key=lambda t: (lengths.get(t, 0), t)) for _, trigrams in alternatives(rules) if trigrams}
+    # Passed on in a list, the text is lower-cased once for all trigrams.
+    held = lambda low: reduce(Column.__or__, [F.contains(low, F.lit(t)) for t in sorted(rarest & lengths.keys())], F.lit(False))
+    return F.exists(F.array(F.lower("text")), held)
+
+
 def _spans(number: int, rule: Rule) -> Column:
     """Spans of a rule's matches from the lengths of the matches and of the text between them."""
     at = F.arrays_zip(F.col(f"gaps{number}").alias("gap"), F.col(f"matches{number}").alias("match"), F.col(f"groups{number}").alias("inner"))
@@ -90,6 +107,25 @@ def _spans(number: int, rule: Rule) -> Column:
     return F.aggregate(at, start, following, lambda done: done["spans"])
 
 
+def _search(rows: DataFrame, rules: dict[int, Rule], asked: Callable[[int], Column]) -> DataFrame:
+    """Where a rule is ``asked`` for, add the lengths of its matches, of their groups and of the text between them."""
+    none = F.array().cast("array<string>")
+    lengths = lambda strings: F.transform(strings, lambda s: F.length(s))
+    for number, rule in rules.items():
+        matches = F.regexp_extract_all("text", F.lit(rule.expression), F.lit(0))
+        rows = rows.withColumn(f"matches{number}", F.when(asked(number), matches).otherwise(none))
+    columns = {}
+    for number, rule in rules.items():
+        some = F.size(f"matches{number}") > 0
+        inner = F.regexp_extract_all("text", F.lit(rule.expression), F.lit(rule.group)) if rule.group else F.col(f"matches{number}")
+        columns |= {
+            f"gaps{number}": lengths(F.when(some, F.split("text", rule.expression, -1)).otherwise(none)),
+            f"groups{number}": lengths(F.when(some, inner).otherwise(none)),
+            f"matches{number}": lengths(F.col(f"matches{number}")),
+        }
+    return rows.withColumns(columns)
+
+
 def find_secrets(
     documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -105,25 +141,15 @@ def find_secrets(
     result.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = candidates(texts, rules).withColumnRenamed("id", "_id")
-    rows = texts.join(found, F.col("id").eqNullSafe(F.col("_id")), "left")
-    none = F.array().cast("array<string>")
-    for number, rule in enumerate(rules):
-        matches = F.regexp_extract_all("text", F.lit(rule.expression), F.lit(0))
-        if trigram_query(rule.pattern) != ANY:
-            matches = F.when(F.array_contains("rules", number), matches).otherwise(none)
-        rows = rows.withColumn(f"matches{number}", matches)
-    lengths = lambda strings: F.transform(strings, lambda s: F.length(s))
-    columns = ["id"]
-    for number, rule in enumerate(rules):
-        some = F.size(f"matches{number}") > 0
-        inner = F.regexp_extract_all("text", F.lit(rule.expression), F.lit(rule.group)) if rule.group else F.col(f"matches{number}")
-        columns += [
-            lengths(F.when(some, F.split("text", rule.expression, -1)).otherwise(none)).alias(f"gaps{number}"),
-            lengths(F.when(some, inner).otherwise(none)).alias(f"groups{number}"),
-            lengths(F.col(f"matches{number}")).alias(f"matches{number}"),
-        ]
-    rows = rows.select(*columns)
+    indexed = {n: rule for n, rule in enumerate(rules) if trigram_query(rule.pattern) != ANY}
+    # Stored, as it is used twice.
+    index = postings(texts, sorted({t for _, trigrams in alternatives(rules) for t in trigrams})).checkpoint(eager=True)
+    found = candidates(index, rules).withColumnRenamed("id", "_id")
+    rows = _search(texts, {n: rule for n, rule in enumerate(rules) if n not in indexed}, lambda n: F.lit(True))
+    # Every row is shuffled to meet its rules, but only texts that may be candidates go with it.
+    rows = rows.withColumn("text", F.when(may_be_candidate(index, rules), F.col("text")).otherwise(""))
+    rows = rows.join(found, F.col("id").eqNullSafe(F.col("_id")), "left")
+    rows = _search(rows, indexed, lambda n: F.array_contains("rules", n))
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
     spans = F.array_sort(F.concat(*[_spans(number, rule) for number, rule in enumerate(rules)]))
     named = F.transform(spans, lambda s: F.struct(kinds[s["rule"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerlift.llm.secrets import RULES, find_secrets
+from ledgerlift.llm.secrets import RULES, find_secrets, may_be_candidate, postings
 from ledgerlift.llm.trigrams import ANY, trigram_query
 
 TEXTS = [
@@ -42,6 +42,17 @@ def test_spans_equal_plain_search(spark):
     assert find_secrets(docs.limit(0)).collect() == []
 
 
+def test_only_texts_that_may_hold_a_secret_are_moved(spark):
+    plain_texts = ["spoken words", "the pass was taken", "", "broken keys"] * 2
+    holding = ["Token=abcdef", "my PASSWORD: hunter22"]
+    texts = spark.createDataFrame(list(enumerate(plain_texts + holding)), "id long, text string")
+    index = postings(texts, sorted({t for rule in RULES for trigrams in trigram_query(rule.pattern) for t in trigrams}))
+    assert {r.text for r in texts.filter(may_be_candidate(index, RULES)).collect()} == set(holding)
+    found = find_secrets(texts.withColumnRenamed("id", "doc_id"))
+    assert "CASE WHEN exists(" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id for r in found.collect() if r.spans} == {8, 9}
+
+
 @pytest.mark.parametrize(
     "pattern,alternatives",
     [
